@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positional_index(df: DataFrame, group: list[str], order: str, name: str = "idx",
+def positional_index(df: DataFrame, group: list[str], order, name: str = "idx",
                      partitions: int | None = None) -> DataFrame:
-    """Adds ``name``: the 1-based position of ``order`` within ``group`` (keys must be distinct)."""
+    """Adds ``name``: the 1-based position by ``order`` (a column name or a list of sort
+    columns) within ``group``; the sort keys must be distinct within a group."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *group, order)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    ranged = (df.repartitionByRange(n, *group, *order_cols)
               .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(order)))
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *group).orderBy(*order_cols)))
     sizes = local.groupBy("_pid", *group).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

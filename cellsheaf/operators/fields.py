@@ -4,9 +4,10 @@ Each study names its columns its own way (``Comment[ENA_RUN]``,
 ``Comment [ENA_RUN]``, ``Comment[RUN]`` ...).  A field binds to the leftmost
 column whose normalised name is the field's name, else its fallback name.  The
 bindings table has one row per study and field, so it stays small; the cells
-are then tagged by a join on ``(experiment, col_no)`` and folded into one row
-per sheet row with conditional aggregates (a single shuffle on
-``(experiment, row_no)``, which spreads one large study over many tasks).
+are then tagged by a join on ``(experiment, revision, col_no)`` and folded into
+one row per sheet row as a field -> value map (a single shuffle on
+``(experiment, revision, row_no)``, which spreads one large study over many
+tasks).
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def resolve_fields(sheet: DataFrame, fields: list[str] | None = None) -> DataFra
     """(experiment, field, col_no, header) for each field that resolves in a study."""
     aliases = field_alias_table(sheet.sparkSession, fields or RESOLVED_FIELDS)
     return (sheet_columns(sheet).join(aliases, "name")
-            .groupBy("experiment", "field")
+            .groupBy("experiment", "revision", "field")
             .agg(F.min_by(F.struct("col_no", "header"), F.struct("priority", "col_no")).alias("b"))
-            .select("experiment", "field", "b.col_no", "b.header"))
+            .select("experiment", "revision", "field", "b.col_no", "b.header"))
 
 
 def sheet_rows(sheet: DataFrame, fields: list[str] | None = None) -> DataFrame:
@@ -43,17 +44,21 @@ def sheet_rows(sheet: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """
     fields = fields or list(SHEET_FIELDS)
     bindings = resolve_fields(sheet, fields)
-    tagged = sheet.join(bindings.select("experiment", "col_no", "field"), ["experiment", "col_no"], "left")
-    aggs = [F.max(F.when(F.col("field") == f, F.col("value"))).alias(column_of(f)) for f in fields]
+    tagged = sheet.join(bindings.select("experiment", "revision", "col_no", "field"),
+                        ["experiment", "revision", "col_no"], "left")
+    entries = F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "value")))
     uris = F.array_sort(F.collect_list(F.when(F.col("name") == FASTQ_URI, F.struct("col_no", "value"))))
-    rows = (tagged.groupBy("experiment", "row_no")
-            .agg(F.max("revision").alias("revision"), F.max("modified_at").alias("modified_at"), *aggs,
-                 F.transform(uris, lambda s: s["value"]).alias("fastq_uris")))
+    folded = (tagged.groupBy("experiment", "revision", "row_no")
+              .agg(F.max("modified_at").alias("modified_at"), F.map_from_entries(entries).alias("_fields"),
+                   F.transform(uris, lambda s: s["value"]).alias("fastq_uris")))
+    rows = folded.select("experiment", "revision", "row_no", "modified_at",
+                         *[F.col("_fields")[f].alias(column_of(f)) for f in fields], "fastq_uris")
     columns = sheet_columns(sheet)
-    per_study = (bindings.groupBy("experiment").agg(F.collect_set("field").alias("present"))
-                 .join(columns.groupBy("experiment")
-                       .agg(F.count_if(F.col("name") == FASTQ_URI).alias("n_uri_columns")), "experiment", "full"))
-    return (rows.join(per_study, "experiment", "left")
+    keys = ["experiment", "revision"]
+    per_study = (bindings.groupBy(*keys).agg(F.collect_set("field").alias("present"))
+                 .join(columns.groupBy(*keys)
+                       .agg(F.count_if(F.col("name") == FASTQ_URI).alias("n_uri_columns")), keys, "full"))
+    return (rows.join(per_study, keys, "left")
             .withColumn("present", F.coalesce("present", F.array().cast("array<string>")))
             .withColumn("n_uri_columns", F.coalesce("n_uri_columns", F.lit(0))))
 

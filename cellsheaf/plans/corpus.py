@@ -1,8 +1,10 @@
 """Shared building blocks of the corpus-level jobs.
 
 A :class:`Corpus` reads the tables of one corpus root and derives the common
-intermediate tables (latest sheets, normalised runs, verdicts) lazily.  Each
-property returns a DataFrame plan; nothing is computed until an action runs.
+intermediate tables (latest sheets, normalised runs, verdicts) lazily.  The
+small study-level tables that many rules read are persisted, so one job
+computes them once; persisted blocks are rebuilt from lineage if an executor
+is lost.
 """
 
 from __future__ import annotations
@@ -29,20 +31,20 @@ class Corpus:
     @cached_property
     def sheet(self) -> DataFrame:
         """Latest-revision sheet cells with column names and kinds."""
-        return read_sheets(self.table("sheet_entries"))
+        return read_sheets(self.table("sheet_entries")).persist()
 
     @cached_property
     def runs(self) -> DataFrame:
         """One normalised row per sheet row of each study's latest revision."""
-        return normalise_runs(sheet_rows(self.sheet))
+        return normalise_runs(sheet_rows(self.sheet)).persist()
 
     @cached_property
     def idf_entries(self) -> DataFrame:
-        return idf_entries(self.table("idf_lines"))
+        return idf_entries(self.table("idf_lines")).persist()
 
     @cached_property
     def idf(self) -> DataFrame:
-        return parse_idf(self.table("idf_lines"))
+        return parse_idf(self.table("idf_lines")).persist()
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -56,7 +58,7 @@ class Corpus:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return checks.verdicts(self.studies, self.violations)
+        return checks.verdicts(self.studies, self.violations).persist()
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -157,3 +157,40 @@ def unmelt_metadata(spark: SparkSession, root: str) -> DataFrame:
 def tertiary_view(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return C.tertiary_view(_condensed(c), c.idf)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
+STUDY_MATRIX_SQL = """
+SELECT experiment, species,
+       CASE WHEN barcode IS NULL THEN library ELSE library || '-' || barcode END AS cell,
+       gene_id, sum(value) AS value
+FROM library_counts
+GROUP BY 1, 2, 3, 4
+HAVING sum(value) <> 0
+"""
+
+CELL_FILTER_SQL = """
+WITH m AS (""" + STUDY_MATRIX_SQL + """)
+SELECT experiment, species, cell, sum(value) AS total, count(*) FILTER (WHERE value > 0) AS n_genes
+FROM m GROUP BY 1, 2, 3
+HAVING sum(value) >= 1000 AND count(*) FILTER (WHERE value > 0) >= 4500
+"""
+
+GENE_FILTER_SQL = """
+WITH m AS (""" + STUDY_MATRIX_SQL + """)
+SELECT experiment, species, gene_id, count(*) FILTER (WHERE value > 0) AS n_cells, sum(value) AS total
+FROM m GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE value > 0) >= 5
+"""
+
+NORMALISED_COUNTS_SQL = """
+WITH m AS (""" + STUDY_MATRIX_SQL + """)
+SELECT experiment, species, cell, gene_id,
+       value * 10000 / sum(value) OVER (PARTITION BY experiment, species, cell) AS value
+FROM m
+"""
+
+CELL_LIBRARY_SQL = """
+SELECT DISTINCT experiment, cell_id, regexp_replace(cell_id, '-[^-]*$', '') AS library
+FROM cell_labels
+"""

@@ -27,7 +27,7 @@ def parse_idf(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_sheet_fields(spark: SparkSession, root: str) -> DataFrame:
     """Leftmost column bound to each logical field of every study."""
-    return resolve_fields(Corpus(spark, root).sheet, RESOLVED_FIELDS)
+    return resolve_fields(Corpus(spark, root).sheet, RESOLVED_FIELDS).select("experiment", "field", "col_no", "header")
 
 
 def normalise_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ and ``col_no`` carry it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.rules import REPEATABLE_IDF_KEYS
@@ -33,16 +33,33 @@ def latest_sheet(entries: DataFrame) -> DataFrame:
     return cells.dropDuplicates(["entry_key"])
 
 
+def with_names(cells: DataFrame) -> DataFrame:
+    return cells.select("experiment", "revision", "modified_at", "row_no", "col_no", "header",
+                        header_kind("header").alias("kind"), header_name("header").alias("name"), "value")
+
+
+def recent_revisions(entries: DataFrame, n: int = 2) -> DataFrame:
+    """Cells of each study's ``n`` highest revisions (exact copies once), with ``rev_rank`` 1 for the latest.
+
+    The revision ranking runs over the small table of distinct revisions.
+    """
+    revs = entries.select("experiment", "revision").distinct()
+    ranked = revs.withColumn("rev_rank", F.row_number().over(
+        Window.partitionBy("experiment").orderBy(F.desc("revision")))).filter(F.col("rev_rank") <= n)
+    cells = entries.select("entry_key", "experiment", "revision", "modified_at", "row_no", "col_no", "header", "value")
+    return with_names(cells.join(ranked, ["experiment", "revision"]).dropDuplicates(["entry_key"])) \
+        .join(ranked, ["experiment", "revision"])
+
+
 def read_sheets(entries: DataFrame) -> DataFrame:
     """Positioned, deduplicated cells with normalised column names and kinds."""
-    return (latest_sheet(entries)
-            .select("experiment", "revision", "modified_at", "row_no", "col_no", "header",
-                    header_kind("header").alias("kind"), header_name("header").alias("name"), "value"))
+    return with_names(latest_sheet(entries))
 
 
 def sheet_columns(sheet: DataFrame) -> DataFrame:
-    """One row per (experiment, col_no): the sheet's header row.  Small: columns per study."""
-    return sheet.select("experiment", "col_no", "header", "kind", "name").dropDuplicates(["experiment", "col_no"])
+    """One row per (experiment, revision, col_no): the sheet's header row.  Small: columns per study."""
+    return (sheet.select("experiment", "revision", "col_no", "header", "kind", "name")
+            .dropDuplicates(["experiment", "revision", "col_no"]))
 
 
 def idf_key(raw: str = "key"):
