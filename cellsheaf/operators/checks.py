@@ -211,13 +211,8 @@ def check_factors(parsed: DataFrame, sheet: DataFrame) -> DataFrame:
 # --- verdict ------------------------------------------------------------------------------------------------
 
 
-def violations(sheet: DataFrame, runs: DataFrame, idf_entries: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Every finding of every rule as ``(experiment, species, protocol, rule, severity, row_no, detail)``.
-
-    The rules that reject a study carry severity ``error``; the other findings
-    are reported as warnings.
-    """
-    parts = [
+def _sheet_parts(sheet: DataFrame, runs: DataFrame) -> list[DataFrame]:
+    return [
         _violations(check_columns(runs), "missing_column", "error", detail="missing"),
         _violations(check_header_kinds(sheet), "header_kind", "error", detail="name"),
         _violations(check_protocol_mix(runs).filter(F.col("rule") == "droplet_mixed"), "droplet_mixed", "error",
@@ -235,6 +230,37 @@ def violations(sheet: DataFrame, runs: DataFrame, idf_entries: DataFrame, parsed
                     species="species"),
         _violations(check_file_fields(runs), "file_field", "warning", row_no="row_no", detail="field"),
     ]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sheet_violations(sheet: DataFrame, runs: DataFrame) -> DataFrame:
+    """The sheet rules only, keyed by (experiment, revision): one verdict per revision of a stream.
+
+    The rules key on ``experiment``; here each revision stands as its own study.
+    """
+    sep = "\u0001"
+    key = F.concat_ws(sep, "experiment", F.col("revision").cast("string"))
+    s = sheet.withColumn("experiment", key)
+    r = runs.withColumn("experiment", key)
+    found = _union(_sheet_parts(s, r))
+    parts = F.split("experiment", sep)
+    return (found.withColumn("revision", parts[1].cast("int"))
+            .withColumn("experiment", parts[0]))
+
+
+def violations(sheet: DataFrame, runs: DataFrame, idf_entries: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Every finding of every rule as ``(experiment, species, protocol, rule, severity, row_no, detail)``.
+
+    The rules that reject a study carry severity ``error``; the other findings
+    are reported as warnings.
+    """
+    parts = _sheet_parts(sheet, runs)
     idf_keys = check_idf_keys(idf_entries, parsed)
     parts.append(_violations(idf_keys.filter(F.col("rule") == "missing"), "missing_key", "error", detail="key"))
     parts.append(_violations(idf_keys.filter(F.col("rule") != "missing"), F.col("rule"), "warning", detail="key"))
@@ -243,10 +269,7 @@ def violations(sheet: DataFrame, runs: DataFrame, idf_entries: DataFrame, parsed
     parts.append(_violations(idf_values.filter(F.col("rule") != "expected_clusters"), F.col("rule"), "warning"))
     parts.append(_violations(check_factors(parsed, sheet), F.concat(F.lit("factor_"), F.col("side")), "warning",
                              detail="name"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
 def verdicts(studies: DataFrame, found: DataFrame) -> DataFrame:

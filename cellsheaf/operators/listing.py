@@ -29,7 +29,7 @@ def parse_listing(listing: DataFrame) -> DataFrame:
     area = F.regexp_extract(p, r"^([^/]+)/", 1)
     exp = (F.when(area == "metadata", F.regexp_extract(p, META, 1))
            .when(area == "results", F.regexp_extract(p, RESULT, 1))
-           .when(area == "bundles", F.regexp_extract(p, BUNDLE, 1))
+           .when(area == "bundles", F.regexp_extract(p, r"^bundles/([^/]+)/", 1))
            .when(area == "logs", F.regexp_extract(p, r"^logs/(.+)\.log$", 1)))
     species = (F.when(area == "results", F.regexp_extract(p, RESULT, 2))
                .when(area == "bundles", F.regexp_extract(p, BUNDLE, 2)))
@@ -37,7 +37,8 @@ def parse_listing(listing: DataFrame) -> DataFrame:
              .when(area == "bundles", F.lit("bundle"))
              .when(area == "metadata", F.regexp_extract(p, META, 2)))
     rest = (F.when(area == "results", F.regexp_extract(p, RESULT, 4))
-            .when(area == "bundles", F.regexp_extract(p, BUNDLE, 3)))
+            .when((area == "bundles") & p.rlike(BUNDLE), F.regexp_extract(p, BUNDLE, 3))
+            .when(area == "bundles", F.regexp_extract(p, r"^bundles/[^/]+/(.*)$", 1)))
     return listing.select("path", "modified", "bytes", area.alias("area"),
                           F.when(exp != "", exp).alias("experiment"),
                           F.when(species != "", species).alias("species"),
@@ -158,23 +159,26 @@ def completed_bundles(parsed: DataFrame, excluded: DataFrame) -> DataFrame:
     return positional_index(m, [], ["experiment", "species"], "ord")
 
 
-STAGE_FLAGS = {
-    "quantified": (F.col("stage") == "quantification") & F.col("file").endswith(".quant.done"),
-    "aggregated": (F.col("stage") == "aggregation") & F.col("file").startswith("matrices/"),
-    "matched": (F.col("stage") == "aggregation") & F.col("file").startswith("matched_metadata"),
-    "tertiary": (F.col("stage") == "scanpy") & F.col("file").startswith("clusters"),
-    "bundled": (F.col("stage") == "bundle") & (F.col("file") == "bundle/MANIFEST"),
-}
+def stage_flags() -> dict:
+    """Per listing row: which stage output it is."""
+    return {
+        "quantified": (F.col("stage") == "quantification") & F.col("file").endswith(".quant.done"),
+        "aggregated": (F.col("stage") == "aggregation") & F.col("file").startswith("matrices/"),
+        "matched": (F.col("stage") == "aggregation") & F.col("file").startswith("matched_metadata"),
+        "tertiary": (F.col("stage") == "scanpy") & F.col("file").startswith("clusters"),
+        "bundled": (F.col("stage") == "bundle") & (F.col("file") == "bundle/MANIFEST"),
+    }
 
 
 def stage_outputs(parsed: DataFrame) -> DataFrame:
     """Per (experiment, species): which stage outputs exist, the quantified protocols and the manifest time."""
     outputs = parsed.filter(F.col("area").isin("results", "bundles") & F.col("species").isNotNull())
-    quant_protocol = F.when(STAGE_FLAGS["quantified"], F.regexp_extract("file", r"^([^/]+)/", 1))
+    flags = stage_flags()
+    quant_protocol = F.when(flags["quantified"], F.regexp_extract("file", r"^([^/]+)/", 1))
     return (outputs.groupBy("experiment", "species")
-            .agg(*[F.bool_or(c).alias(k) for k, c in STAGE_FLAGS.items()],
+            .agg(*[F.bool_or(c).alias(k) for k, c in flags.items()],
                  F.collect_set(quant_protocol).alias("quantified_protocols"),
-                 F.max(F.when(STAGE_FLAGS["bundled"], F.col("modified"))).alias("completed")))
+                 F.max(F.when(flags["bundled"], F.col("modified"))).alias("completed")))
 
 
 def stale_outputs(changes: DataFrame, parsed: DataFrame) -> DataFrame:
