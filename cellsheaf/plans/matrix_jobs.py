@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.text import run_name
-from cellsheaf.operators import cells as C, matrix as M
+from cellsheaf.operators import cells as C, matrix as M, reduction
 from cellsheaf.plans.corpus import Corpus
 
 ES = M.ES
@@ -159,6 +159,12 @@ def tertiary_view(spark: SparkSession, root: str) -> DataFrame:
     return C.tertiary_view(_condensed(c), c.idf)
 
 
+def pca_scores(spark: SparkSession, root: str, n_components: int = 9) -> DataFrame:
+    """First principal component scores per cell of the scaled variable-gene matrix."""
+    normed, cells, fits = _fit(Corpus(spark, root))
+    return reduction.pca_scores(M.scale(M.residuals(normed, cells, fits)), n_components)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
 STUDY_MATRIX_SQL = """
 SELECT experiment, species,

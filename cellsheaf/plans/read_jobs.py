@@ -62,9 +62,8 @@ def filter_uncalled_reads(spark: SparkSession, root: str, max_fraction: float =
 
 def _contaminant_hits(c: Corpus) -> DataFrame:
     recs = c.table("cdna_records").filter(F.col("file_name") == REF.CONTAMINANT_FILE)
-    kmers = recs.select(F.explode(Q.canonical_kmers(F.col("seq"))).alias("kmer")).distinct()
-    cdna = _cdna(c)
-    read_kmers = cdna.select("read_key", "run", "record_no", F.explode(Q.canonical_kmers(F.col("seq"))).alias("kmer"))
+    kmers = Q.explode_kmers(recs, []).distinct()
+    read_kmers = Q.explode_kmers(_cdna(c), ["read_key", "run", "record_no"])
     return read_kmers.join(kmers, "kmer", "left_semi").select("read_key", "run", "record_no").distinct()
 
 

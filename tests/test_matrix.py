@@ -164,3 +164,21 @@ def test_markers_on_corpus_have_ranks(spark, data_dir):
     assert rows and all(1 <= r["rank"] <= 100 for r in rows)
     counts = read_table(spark, os.path.join(data_dir, "sf0.001"), "library_counts")
     assert counts.count() > 0
+
+
+def test_pca_scores_match_numpy(spark):
+    from cellsheaf.operators.reduction import pca_scores
+    rng = np.random.default_rng(3)
+    n_cells, n_genes = 40, 6
+    x = rng.normal(size=(n_cells, n_genes)) @ rng.normal(size=(n_genes, n_genes))
+    rows = [("E", "hs", f"c{i:02d}", f"g{j}", float(x[i, j])) for i in range(n_cells) for j in range(n_genes)]
+    df = spark.createDataFrame(rows, "experiment string, species string, cell string, gene_id string, scaled double")
+    got = {r["cell"]: r["scores"] for r in pca_scores(df, 3).collect()}
+    xc = x - x.mean(0)
+    vals, vecs = np.linalg.eigh(np.cov(xc, rowvar=False))
+    order = np.argsort(vals)[::-1][:3]
+    for k, j in enumerate(order):
+        v = vecs[:, j] * (1 if vecs[np.argmax(np.abs(vecs[:, j])), j] > 0 else -1)
+        want = xc @ v
+        mine = np.array([got[f"c{i:02d}"][k] for i in range(n_cells)])
+        assert np.allclose(mine, want, atol=1e-8 * np.linalg.norm(want) + 1e-9)

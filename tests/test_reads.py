@@ -65,3 +65,15 @@ def test_classes_intersect_kmer_sets(spark):
                                   "run string, record_no int, reference string, seq string")
     got = {r["record_no"]: r["transcripts"] for r in Q.read_classes(reads, index).collect()}
     assert got == {1: ["t1", "t2"], 2: ["t1"]}
+
+
+def test_em_shares_ambiguous_reads():
+    import pandas as pd
+    from cellsheaf.operators.quant import _em
+    # t1 has 10 unique reads, t2 none; 10 reads shared: EM gives the shared reads to t1
+    pdf = pd.DataFrame({"run": ["R", "R"], "transcripts": [["t1"], ["t1", "t2"]], "n_reads": [10, 10],
+                        "eff_lengths": [[100.0], [100.0, 100.0]]})
+    out = _em(pdf).set_index("transcript_id")
+    assert out.loc["t1", "est_counts"] > 19.9 and out.loc["t2", "est_counts"] < 0.1
+    assert abs(out["tpm"].sum() - 1e6) < 1e-3
+    assert abs(out["est_counts"].sum() - 20) < 1e-9
