@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,9 +64,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as a Parquet table in the shared checkpoint folder and read back.
+
+    Iterative jobs call this once per pass: the plan of the next pass starts
+    from files (which survive the loss of executors), and the optimizer sizes
+    them from their bytes on disk instead of multiplying estimates of the
+    earlier passes.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_path(root: str, *parts: str) -> str:
