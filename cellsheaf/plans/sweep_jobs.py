@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellsheaf.operators import changes as CH, listing as L
 from cellsheaf.operators.fields import normalise_runs, sheet_rows
+from cellsheaf.functions.rules import stale_stage_table
 from cellsheaf.plans.corpus import Corpus
 from cellsheaf.sources.sheets import recent_revisions
 
@@ -101,3 +102,38 @@ def studies_to_process(spark: SparkSession, root: str) -> DataFrame:
     return _changes(c).join(chosen, "experiment").select("experiment", "species", "change_class", "rank")
 
 
+
+
+# Stages of a study's processing, in the order they run.
+STAGE_ORDER = ["quantification", "aggregation", "scanpy", "bundle"]
+
+
+def resume_plan(changes: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per (experiment, species) and stage: reuse the stored output, or produce it again.
+
+    A stage runs again when the study's change class makes it stale (which
+    also covers missing outputs, since a missing stage output moves the class
+    to that stage) and is reused otherwise.  File counts say how much of the
+    store each decision keeps or replaces; nothing is deleted.
+    """
+    stages = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("stage_order"))
+                                 for i, s in enumerate(STAGE_ORDER)])).alias("s")
+    plan = changes.select("experiment", "species", "change_class", stages).select(
+        "experiment", "species", "change_class", "s.stage", "s.stage_order")
+    stale = (changes.join(stale_stage_table(changes.sparkSession), "change_class")
+             .select("experiment", "species", "stage", F.lit(True).alias("stale")))
+    files = (parsed.filter(F.col("area").isin("results", "bundles") & F.col("species").isNotNull())
+             .groupBy("experiment", "species", "stage").agg(F.count("*").alias("n_files")))
+    j = (plan.join(stale, ["experiment", "species", "stage"], "left")
+         .join(files, ["experiment", "species", "stage"], "left")
+         .fillna({"stale": False, "n_files": 0}))
+    return j.select("experiment", "species", "stage", "stage_order", "change_class",
+                    F.when(F.col("stale"), F.lit("run")).otherwise(F.lit("reuse")).alias("action"),
+                    F.when(~F.col("stale"), F.col("n_files")).otherwise(F.lit(0)).alias("reused_files"),
+                    F.when(F.col("stale"), F.col("n_files")).otherwise(F.lit(0)).alias("replaced_files"))
+
+
+def restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Resume plan after an interrupted sweep: which stage outputs are reused and which are produced again."""
+    c = Corpus(spark, root)
+    return resume_plan(_changes(c), _parsed(c))
