@@ -21,12 +21,19 @@ from cellsheaf.sources.tables import read_table
 
 
 class Corpus:
-    def __init__(self, spark: SparkSession, root: str):
+    """The tables of a corpus root.  ``read_runs`` (a table with a ``run`` column), when given, limits
+    the raw reads to those runs, so read jobs work only on the runs a caller processes."""
+
+    def __init__(self, spark: SparkSession, root: str, read_runs: DataFrame | None = None):
         self.spark = spark
         self.root = root
+        self.read_runs = read_runs
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        if name == "fastq_reads" and self.read_runs is not None:
+            df = df.join(self.read_runs.select("run").distinct(), "run", "left_semi")
+        return df
 
     @cached_property
     def sheet(self) -> DataFrame:

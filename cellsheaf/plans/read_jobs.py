@@ -101,7 +101,11 @@ def _classes(c: Corpus, cdna: DataFrame | None = None) -> DataFrame:
 
 
 def count_umis(spark: SparkSession, root: str, cell_count: int | None = None) -> DataFrame:
-    c = Corpus(spark, root)
+    return droplet_counts(Corpus(spark, root), cell_count)
+
+
+def droplet_counts(c: Corpus, cell_count: int | None = None) -> DataFrame:
+    """Distinct UMIs per droplet run, cell barcode and gene, over the reads of ``c``."""
     barcoded = _barcoded(c)
     cdna = barcoded.select("run", "record_no", F.col("cdna").alias("seq"))
     classes = _classes(c, cdna)
@@ -173,7 +177,11 @@ def _plate_cdna(c: Corpus) -> DataFrame:
 
 def estimate_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Estimated counts and TPM per plate library (run) and transcript."""
-    c = Corpus(spark, root)
+    return transcript_abundance(Corpus(spark, root))
+
+
+def transcript_abundance(c: Corpus) -> DataFrame:
+    """Estimated counts and TPM per plate run and transcript, over the reads of ``c``."""
     classes = Q.equivalence_classes(_classes(c, _plate_cdna(c)))
     lengths = (REF.read_sequences(c.table("cdna_records")).filter(REF.species_of_file().isNotNull())
                .groupBy(F.col("id").alias("transcript_id")).agg(F.max("length").alias("length")))
@@ -182,8 +190,12 @@ def estimate_abundance(spark: SparkSession, root: str) -> DataFrame:
 
 def quantify_plate_reads(spark: SparkSession, root: str) -> DataFrame:
     """Per plate cell (run): transcript and gene estimated counts and TPM after read cleaning."""
-    c = Corpus(spark, root)
-    tx = estimate_abundance(spark, root)
+    return plate_counts(Corpus(spark, root))
+
+
+def plate_counts(c: Corpus) -> DataFrame:
+    """Transcript and gene estimated counts and TPM per plate run, over the reads of ``c``."""
+    tx = transcript_abundance(c)
     t2g = REF.transcript_to_gene(REF.read_features(c.table("gtf_rows")), REF.read_sequences(c.table("cdna_records")))
     genes = (tx.join(t2g, "transcript_id", "left").withColumn("gene_id", F.coalesce("gene_id", "transcript_id"))
              .groupBy("run", "gene_id").agg(F.sum("est_counts").alias("est_counts"), F.sum("tpm").alias("tpm")))
