@@ -1,3 +1,6 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from cellsheaf.operators import quant as Q, reads as RD
@@ -77,3 +80,24 @@ def test_em_shares_ambiguous_reads():
     assert out.loc["t1", "est_counts"] > 19.9 and out.loc["t2", "est_counts"] < 0.1
     assert abs(out["tpm"].sum() - 1e6) < 1e-3
     assert abs(out["est_counts"].sum() - 20) < 1e-9
+
+
+def test_read_runs_limit_matches_filtered_corpus(spark, data_dir):
+    from cellsheaf.plans import read_jobs
+    from cellsheaf.plans.corpus import Corpus
+
+    root = os.path.join(data_dir, "sf0.01")
+    full = Corpus(spark, root)
+    droplet = read_jobs.droplet_counts(full).cache()
+    plate = read_jobs.plate_counts(full).cache()
+    runs = sorted({r["run"] for r in droplet.select("run").distinct().collect()}
+                  | {r["run"] for r in plate.select("run").distinct().collect()})
+    chosen = runs[::2]
+    assert chosen
+    limited = Corpus(spark, root, read_runs=spark.createDataFrame([(r,) for r in chosen], "run string"))
+    for whole, part in ((droplet, read_jobs.droplet_counts(limited)), (plate, read_jobs.plate_counts(limited))):
+        want = sorted(tuple(r) for r in whole.filter(F.col("run").isin(chosen)).collect())
+        got = sorted(tuple(r) for r in part.collect())
+        assert len(got) == len(want)
+        for g, w in zip(got, want):
+            assert all(x == pytest.approx(y) if isinstance(x, float) else x == y for x, y in zip(g, w))
