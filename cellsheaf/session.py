@@ -77,5 +77,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def output_path(root: str, *parts: str) -> str:
-    return os.path.join(root, *parts)
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller has written, in whichever store it lies."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class PassTables:
+    """The tables of an iterative job, of which only the last one stays.
+
+    ``cut`` writes a pass as :func:`cut_lineage` does and then deletes the table of the pass before, which nothing
+    reads any more.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = os.path.join(checkpoint_dir(spark), f"passes-{uuid.uuid4().hex}")
+        self.passes = 0
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.folder, str(self.passes))
+        df.write.parquet(path)
+        if self.passes:
+            delete_folder(self.spark, os.path.join(self.folder, str(self.passes - 1)))
+        self.passes += 1
+        return self.spark.read.parquet(path)
