@@ -9,12 +9,12 @@ that order with a common prefix of ``length`` bytes are equal, and the smallest
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,8 @@ from cellsheaf.session import cut_lineage
 ANCHOR, RUN = 20, 64
 #: Bytes that a task looks at at once.
 SCANNED = 4 << 20
+#: Bytes of an anchor that are compared within a shard; a chance match costs a needless comparison and no result.
+KEY = 5
 
 
 def runs_of(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,29 +83,46 @@ def grouped(keys: np.ndarray, values: np.ndarray) -> tuple[pa.Array, pa.Array]:
     return pa.array(keys[first]), data.cast(pa.binary())
 
 
+def packed(data: bytes) -> bytes:
+    return zstandard.compress(data, 3)
+
+
+def key_of(anchors: np.ndarray) -> np.ndarray:
+    """The upper bytes of each anchor."""
+    return anchors.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY:]
+
+
+def number_of(keys: np.ndarray) -> np.ndarray:
+    """Rows of ``KEY`` bytes as numbers."""
+    out = np.zeros((len(keys), 8), np.uint8)
+    out[:, :KEY] = keys
+    return out.view("<u8").ravel()
+
+
 def batch_of(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
 
 def texts_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of a batch's texts one after another, and where each starts and ends."""
-    texts = [x or b"" for x in batch.column("text").to_pylist()]
+    texts = [zstandard.decompress(x) if x else b"" for x in batch.column("text").to_pylist()]
     ends = np.cumsum([len(x) for x in texts], dtype=np.int64)
     return np.frombuffer(b"".join(texts), np.uint8), np.append(0, ends[:-1]), ends
 
 
 def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each ``doc_id`` the anchors (``shared``, arrays of 8 bytes) that another document has too."""
+    """For each ``doc_id`` the anchors (``shared``, ``KEY`` bytes each) that another document has too."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", SCANNED):
-            data, _, ends = texts_in(b)
+            texts = [x or b"" for x in b.column("text").to_pylist()]
+            data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(x) for x in texts], dtype=np.int64)
             starts, _, anchors = runs_of(data, ends, length)
             ids = b.column("doc_id").to_numpy()[np.searchsorted(ends, starts, "right")]
-            rows = np.stack([anchors, ids.view(np.uint64)], axis=1)
+            rows = np.concatenate([ids.astype("<i8").view(np.uint8).reshape(-1, 8), key_of(anchors)], axis=1)
             shard, parts = grouped((anchors % np.uint64(shards)).astype(np.int32), rows)
             # by columns, as the ids repeat
-            yield batch_of("shard data", shard, [zlib.compress(np.frombuffer(p, np.uint64).reshape(-1, 2).T.tobytes(), 1) for p in parts.to_pylist()])
+            yield batch_of("shard data", shard, [packed(np.frombuffer(p, np.uint8).reshape(-1, 8 + KEY).T.tobytes()) for p in parts.to_pylist()])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = None, []
@@ -112,20 +131,21 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 if s != shard:
                     yield from flush(held)
                     shard, held = s, []
-                held.append(np.frombuffer(zlib.decompress(data), np.uint64).reshape(2, -1))
+                held.append(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8 + KEY, -1).T)
         yield from flush(held)
 
     def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         if not held:
             return
-        anchors, ids = np.concatenate(held, axis=1)
+        rows = np.concatenate(held)
+        anchors, ids = number_of(rows[:, 8:]), np.ascontiguousarray(rows[:, :8]).view("<i8").ravel()
         order = np.argsort(anchors)
-        anchors, ids = anchors[order], ids[order].view(np.int64)
+        anchors, ids, rows = anchors[order], ids[order], rows[order]
         first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
         used = np.repeat(several, np.diff(np.append(first, len(ids))))
         if used.any():
-            yield batch_of("doc_id shared", *grouped(ids[used], anchors[used]))
+            yield batch_of("doc_id shared", *grouped(ids[used], rows[used, 8:]))
 
     rows = docs.mapInArrow(collect, "shard int, data binary")
     matched = rows.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(match, "doc_id bigint, shared binary")
@@ -136,14 +156,14 @@ def repeated_spans(docs: DataFrame, length: int, shards: int) -> DataFrame:
     """For each ``doc_id`` the ``spans`` (pairs of 8-byte start and end) that an earlier document has. ``docs``: with ``shared``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text", SCANNED):
+        for b in slices(batches, "text", SCANNED // 2):
             data, begins, ends = texts_in(b)
             starts, counts, anchors = runs_of(data, ends, length)
             doc = np.searchsorted(ends, starts, "right")
-            keep = np.zeros(len(starts), bool)
+            keys, keep = number_of(key_of(anchors)), np.zeros(len(starts), bool)
             edges = np.searchsorted(doc, np.arange(b.num_rows + 1))
             for lo, hi, shared in zip(edges, edges[1:], b.column("shared").to_pylist()):
-                keep[lo:hi] = np.isin(anchors[lo:hi], np.frombuffer(b"".join(shared), np.uint64))
+                keep[lo:hi] = np.isin(keys[lo:hi], number_of(np.frombuffer(b"".join(shared), np.uint8).reshape(-1, KEY)))
             starts, counts, anchors, doc = starts[keep], counts[keep], anchors[keep], doc[keep]
             rows = np.stack([b.column("doc_id").to_numpy()[doc], starts - begins[doc], counts, starts], axis=1)
             shard, parts = grouped((anchors % np.uint64(shards)).astype(np.int32), rows)
@@ -151,7 +171,7 @@ def repeated_spans(docs: DataFrame, length: int, shards: int) -> DataFrame:
             for part in parts.to_pylist():
                 own = np.frombuffer(part, np.int64).reshape(-1, 4)
                 text = b"".join([data[s:s + n + length - 1].tobytes() for s, n in zip(own[:, 3].tolist(), own[:, 2].tolist())])
-                out.append(len(own).to_bytes(8, "little") + zlib.compress(own[:, :3].T.tobytes() + text, 1))
+                out.append(len(own).to_bytes(8, "little") + packed(np.ascontiguousarray(own[:, :3].T).view(np.uint8).reshape(-1, 8).T.tobytes() + text))
             yield batch_of("shard data", shard, pa.array(out, pa.binary()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +181,8 @@ def repeated_spans(docs: DataFrame, length: int, shards: int) -> DataFrame:
                 if s != shard:
                     yield from sort_runs(runs)
                     shard, runs = s, {}
-                n, data = int.from_bytes(data[:8], "little"), zlib.decompress(data[8:])
-                ids, starts, counts = np.frombuffer(data, np.int64, 3 * n).reshape(3, -1).tolist()
+                n, data = int.from_bytes(data[:8], "little"), zstandard.decompress(data[8:])
+                ids, starts, counts = np.ascontiguousarray(np.frombuffer(data, np.uint8, 24 * n).reshape(8, -1).T).view(np.int64).reshape(3, -1).tolist()
                 at = 24 * n
                 for doc, start, count in zip(ids, starts, counts):
                     text = data[at:at + count + length - 1]
@@ -251,14 +271,28 @@ def without(text: bytes, stretches: np.ndarray) -> bytes:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with the text as compressed bytes, which is how it crosses the network; a null stays null."""
+    fields = ", ".join(f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in docs.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            texts = pa.array([None if x is None else packed(x.encode()) for x in b.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([texts if n == "text" else b.column(n) for n in b.schema.names], b.schema.names)
+
+    return docs.mapInArrow(run, fields)
+
+
 def with_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with the column ``spans``; see :func:`repeated_spans`."""
+    """``docs`` with packed texts and the column ``spans``; see :func:`repeated_spans`."""
     spark = docs.sparkSession
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     anchors = shared_anchors(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text")), length, shards)
-    joined = cut_lineage(docs.join(anchors, "doc_id", "left"))
-    spans = repeated_spans(joined.select("doc_id", F.col("text").cast("binary").alias("text"), "shared"), length, shards)
-    return joined.drop("shared").join(spans, "doc_id", "left")
+    joined = cut_lineage(pack_texts(docs).join(anchors, "doc_id", "left"))
+    spans = repeated_spans(joined.select("doc_id", "text", "shared"), length, shards)
+    # a text that shares no anchor is done
+    alone = joined.where("shared is null").drop("shared").withColumn("spans", F.lit(None).cast("array<binary>"))
+    return alone.unionByName(joined.where("shared is not null").drop("shared").join(spans, "doc_id", "left"))
 
 
 def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -273,7 +307,7 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
         for b in slices(batches, "text"):
             sizes, removed, number, digests = [], [], [], []
             for text, spans in zip(b.column("text").to_pylist(), b.column("spans").to_pylist()):
-                text, cut = text or b"", united(spans)
+                text, cut = zstandard.decompress(text) if text else b"", united(spans)
                 kept = without(text, cut)
                 sizes.append(len(text))
                 removed.append(len(text) - len(kept))
@@ -282,8 +316,8 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
             yield batch_of("doc_id n_bytes n_removed n_spans kept_sha256", b.column("doc_id"), pa.array(sizes, pa.int64()),
                            pa.array(removed, pa.int64()), pa.array(number, pa.int64()), pa.array(digests, pa.string()))
 
-    return (with_spans(docs.select("doc_id", "text"), length).select("doc_id", F.col("text").cast("binary").alias("text"), "spans")
-            .mapInArrow(measure, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"))
+    return with_spans(docs.select("doc_id", "text"), length).mapInArrow(
+        measure, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -292,7 +326,7 @@ def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            texts = [x if spans is None else without(x.encode(), united(spans)).decode("utf-8", "ignore")
+            texts = [x if x is None else without(zstandard.decompress(x), united(spans)).decode("utf-8", "ignore")
                      for x, spans in zip(b.column("text").to_pylist(), b.column("spans").to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else b.column(f.name) for f in schema], schema.names)
 
