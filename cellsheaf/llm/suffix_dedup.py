@@ -322,12 +322,14 @@ def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
 
 def drop_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """The documents with the bytes removed that :func:`repeated_bytes` names; a character of which a part went goes whole."""
-    schema = docs.schema
-
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
             texts = [x if x is None else without(zstandard.decompress(x), united(spans)).decode("utf-8", "ignore")
                      for x, spans in zip(b.column("text").to_pylist(), b.column("spans").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if f.name == "text" else b.column(f.name) for f in schema], schema.names)
+            yield batch_of("doc_id text other", b.column("doc_id"), pa.array(texts, pa.string()), b.column("other"))
 
-    return with_spans(docs, length).mapInArrow(rewrite, schema)
+    # the other columns travel as one, so that their names can't clash with those used on the way
+    others = F.struct(F.lit(0).alias("_"), *[docs[c] for c in docs.columns if c not in ("doc_id", "text")]).alias("other")
+    nested = docs.select("doc_id", "text", others)
+    rewritten = with_spans(nested, length).mapInArrow(rewrite, nested.schema)
+    return rewritten.select(*[c if c in ("doc_id", "text") else F.col("other").getField(c).alias(c) for c in docs.columns])
