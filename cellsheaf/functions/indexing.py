@@ -5,6 +5,10 @@ whole group inside one task, and one study may hold a large share of all
 cells.  Instead the keys are range-partitioned over the cluster, numbered
 inside each partition, and shifted by the sizes of the earlier partitions of
 the same group (a table of partitions x groups, which is small).
+
+The numbered rows are written once and read from there: a range partitioning that
+Spark computes a second time may draw its borders elsewhere, and the sizes of one
+must not be added to the numbers of the other.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellsheaf.session import cut_lineage
+
 
 def positional_index(df: DataFrame, group: list[str], order, name: str = "idx",
                      partitions: int | None = None) -> DataFrame:
@@ -21,8 +27,8 @@ def positional_index(df: DataFrame, group: list[str], order, name: str = "idx",
     order_cols = [order] if isinstance(order, str) else list(order)
     ranged = (df.repartitionByRange(n, *group, *order_cols)
               .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid", *group).orderBy(*order_cols)))
+    local = cut_lineage(ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *group).orderBy(*order_cols))))
     sizes = local.groupBy("_pid", *group).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

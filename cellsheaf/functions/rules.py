@@ -32,6 +32,10 @@ BARCODE_DEFAULTS = {
     "10x 5' v2": (16, 16, 12),
     "drop-seq": (12, 12, 8),
     "seq-well": (12, 12, 8),
+    # only the offsets and the end have defaults
+    "10xv1": (None, None, None),
+    "10xv1a": (None, None, None),
+    "10xv1i": (None, None, None),
 }
 DEFAULT_BARCODE_OFFSET = 0
 DEFAULT_CDNA_OFFSET = 0

@@ -28,7 +28,7 @@ def access_registry(registries: DataFrame) -> DataFrame:
 def audit_access(runs: DataFrame, registries: DataFrame, user: str = DEFAULT_ACCESS_USER) -> DataFrame:
     """Controlled studies with no registry entry (``unregistered``) or none owned by ``user`` (``other_owner``)."""
     reg = (access_registry(registries).groupBy("experiment")
-           .agg(F.count("*").alias("n"), F.bool_or(F.col("user") == user).alias("owned")))
+           .agg(F.count("*").alias("n"), F.bool_or(F.coalesce(F.col("user") == user, F.lit(False))).alias("owned")))
     j = controlled_studies(runs).join(reg, "experiment", "left")
     problem = (F.when(F.col("n").isNull(), F.lit("unregistered"))
                .when(~F.col("owned"), F.lit("other_owner")))

@@ -100,7 +100,7 @@ def condense(cells: DataFrame, attributes: DataFrame, labels: DataFrame, drop_bl
                                      "left_semi")
     label_rows = lab.select("experiment", "cell", F.lit("characteristic").alias("kind"), F.explode(F.array(
         *[F.struct(F.lit(n).alias("name"), F.col(c).alias("value")) for c, n in LABEL_NAMES])).alias("x")) \
-        .select("experiment", "cell", "kind", "x.name", "x.value")
+        .select("experiment", "cell", "kind", "x.name", "x.value").filter("value is not null")
     out = (lib_rows.join(label_rows.select("experiment", "cell", "kind", "name"),
                          ["experiment", "cell", "kind", "name"], "left_anti")
            .unionByName(label_rows))

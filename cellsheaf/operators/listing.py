@@ -198,11 +198,11 @@ def status_report(units: DataFrame, parsed: DataFrame, studies: DataFrame, exclu
           .agg(F.array_join(F.array_sort(F.collect_set("protocol")), ",").alias("protocols")))
     flags = stage_outputs(parsed)
     j = (es.join(studies.select("experiment", F.col("newest_input").alias("metadata_modified")), "experiment", "left")
-         .join(excluded.select("experiment", F.col("reason").alias("excluded_reason")), "experiment", "left")
+         .join(excluded.select("experiment", F.col("reason").alias("excluded_reason"), F.lit(True).alias("listed")), "experiment", "left")
          .join(flags, ["experiment", "species"], "left"))
     out = j.select(
         "experiment", "species", "metadata_modified", "protocols",
-        F.col("excluded_reason").isNotNull().alias("excluded"), "excluded_reason",
+        F.coalesce("listed", F.lit(False)).alias("excluded"), "excluded_reason",
         *[F.coalesce(F.col(k), F.lit(False)).alias(k) for k in ["quantified", "aggregated", "tertiary", "bundled"]],
         "completed")
     out = out.withColumn("up_to_date", F.col("bundled") & F.coalesce(

@@ -129,27 +129,30 @@ def variable_genes(normalised: DataFrame, n_bins: int = 20, min_mean: float = 0.
     return out.select(*ES, "gene_id", "mean", "dispersion", "z", selected.alias("selected"))
 
 
-def group_moments(log_values: DataFrame, groups: DataFrame) -> DataFrame:
+def group_moments(log_values: DataFrame, groups: DataFrame, keys: list[str] = ES) -> DataFrame:
     """Per (study, group, gene) sums over the group's cells; ``groups`` maps cell -> group."""
     return (log_values.join(groups, [*ES, "cell"])
-            .groupBy(*ES, "group", "gene_id")
+            .groupBy(*keys, "group", "gene_id")
             .agg(F.sum("value").alias("s1"), F.sum(F.col("value") ** 2).alias("s2")))
 
 
-def find_markers(normalised: DataFrame, groups: DataFrame, n: int = 100) -> DataFrame:
+def find_markers(normalised: DataFrame, groups: DataFrame, n: int = 100, within: tuple[str, ...] = ()) -> DataFrame:
     """Top ``n`` genes per group against all other grouped cells by the overestimated-variance t-score.
 
     ``t = (m_g - m_r) / sqrt(v_g/n_g + v_r/n_g)`` on ``log1p`` values with zeros
     counted; genes where ``t`` is undefined are skipped.  The rest's sums are the
-    study totals minus the group's, so no pair of cells is ever formed.
+    study totals minus the group's, so no pair of cells is ever formed.  Columns
+    of ``groups`` named in ``within`` (a clustering's resolution, say) part it into
+    groupings that are compared each by itself.
     """
+    keys = [*ES, *within]
     x = normalised.select(*ES, "cell", "gene_id", F.log1p("value").alias("value"))
-    sizes = groups.groupBy(*ES, "group").agg(F.count("*").alias("n_g"))
-    total_n = sizes.groupBy(*ES).agg(F.sum("n_g").alias("n_all"))
-    per_group = group_moments(x, groups)
-    totals = per_group.groupBy(*ES, "gene_id").agg(F.sum("s1").alias("t1"), F.sum("s2").alias("t2"))
-    pairs = (totals.join(sizes.join(total_n, ES), ES)
-             .join(per_group, [*ES, "group", "gene_id"], "left")
+    sizes = groups.groupBy(*keys, "group").agg(F.count("*").alias("n_g"))
+    total_n = sizes.groupBy(*keys).agg(F.sum("n_g").alias("n_all"))
+    per_group = group_moments(x, groups, keys)
+    totals = per_group.groupBy(*keys, "gene_id").agg(F.sum("s1").alias("t1"), F.sum("s2").alias("t2"))
+    pairs = (totals.join(sizes.join(total_n, keys), keys)
+             .join(per_group, [*keys, "group", "gene_id"], "left")
              .fillna(0.0, ["s1", "s2"]))
     n_g = F.col("n_g")
     n_r = F.col("n_all") - n_g
@@ -161,9 +164,9 @@ def find_markers(normalised: DataFrame, groups: DataFrame, n: int = 100) -> Data
     scored = (pairs.filter((n_g > 1) & (n_r > 1))
               .withColumn("t", (m_g - m_r) / denom)
               .filter((denom > 0) & F.col("t").isNotNull() & ~F.isnan("t")))
-    rank = F.row_number().over(Window.partitionBy(*ES, "group").orderBy(F.desc("t"), "gene_id"))
+    rank = F.row_number().over(Window.partitionBy(*keys, "group").orderBy(F.desc("t"), "gene_id"))
     return (scored.withColumn("rank", rank).filter(F.col("rank") <= n)
-            .select(*ES, "group", "gene_id", "t", F.col("rank").cast("int").alias("rank")))
+            .select(*keys, "group", "gene_id", "t", F.col("rank").cast("int").alias("rank")))
 
 
 def group_stats(normalised: DataFrame, groups: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellsheaf.functions.text import run_name
 from cellsheaf.operators import cells as C, matrix as M, reduction
 from cellsheaf.plans.corpus import Corpus
+from cellsheaf.session import new_folder, publish
 
 ES = M.ES
 
@@ -17,9 +18,16 @@ def study_matrix(c: Corpus, rename_libraries: bool = False) -> DataFrame:
     return M.study_matrix(counts, run_name("library") if rename_libraries else None)
 
 
-def aggregate_study_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """One sparse gene-by-cell matrix per experiment and species; droplet cells are LIBRARY-BARCODE."""
-    return study_matrix(Corpus(spark, root))
+def aggregate_study_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One sparse gene-by-cell matrix per experiment and species; droplet cells are LIBRARY-BARCODE.
+
+    Written as the table ``matrix``, with the positions of genes and cells in ``genes`` and ``cells``.
+    """
+    out = out or new_folder(spark, "study-matrix")
+    matrix = publish(study_matrix(Corpus(spark, root)), "matrix", out)
+    for name, axis in zip(("genes", "cells"), M.axes(matrix)):
+        publish(axis, name, out)
+    return matrix
 
 
 def read_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -135,28 +143,28 @@ def cells_without_library(spark: SparkSession, root: str) -> DataFrame:
     return C.expand_cell_metadata(cells, attrs, c.table("cell_labels"))[1]
 
 
-def _condensed(c: Corpus) -> DataFrame:
+def condensed_metadata(c: Corpus) -> DataFrame:
     cells, attrs = _cell_metadata_inputs(c)
     return C.condense(cells, attrs, c.table("cell_labels"))
 
 
 def condense_metadata(spark: SparkSession, root: str) -> DataFrame:
-    return _condensed(Corpus(spark, root))
+    return condensed_metadata(Corpus(spark, root))
 
 
 def annotate_ontology(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
-    return C.annotate_ontology(_condensed(c), c.table("ontology_terms"))
+    return C.annotate_ontology(condensed_metadata(c), c.table("ontology_terms"))
 
 
 def unmelt_metadata(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
-    return C.unmelt(C.annotate_ontology(_condensed(c), c.table("ontology_terms")))
+    return C.unmelt(C.annotate_ontology(condensed_metadata(c), c.table("ontology_terms")))
 
 
 def tertiary_view(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
-    return C.tertiary_view(_condensed(c), c.idf)
+    return C.tertiary_view(condensed_metadata(c), c.idf)
 
 
 def pca_scores(spark: SparkSession, root: str, n_components: int = 9) -> DataFrame:

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.rules import RESOLVED_FIELDS
-from cellsheaf.operators import checks, runs as R, sheet_views, units
+from cellsheaf.operators import cells as C, checks, runs as R, sheet_views, units
 from cellsheaf.operators.fields import resolve_fields
 from cellsheaf.plans.corpus import Corpus
+from cellsheaf.plans.matrix_jobs import condensed_metadata
+from cellsheaf.session import new_folder, publish
+
+UNIT = ("experiment", "species", "protocol")
 
 
 def read_sheets(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +43,12 @@ def classify_protocols(spark: SparkSession, root: str) -> DataFrame:
     return R.classify_protocols(Corpus(spark, root).runs)
 
 
-def split_units(spark: SparkSession, root: str, species: str | None = None) -> DataFrame:
-    return R.split_units(Corpus(spark, root).runs, species)
+def split_units(spark: SparkSession, root: str, species: str | None = None, out: str | None = None) -> DataFrame:
+    """Row and run counts per unit; the sheet rows go to the table ``unit_rows``, parted by experiment and species."""
+    runs = Corpus(spark, root).runs
+    rows = runs if species is None else runs.filter(F.col("species") == species)
+    publish(rows.select("experiment", "species", "protocol", "row_no", "run", "quality"), "unit_rows", out, UNIT[:2])
+    return R.split_units(runs, species)
 
 
 def filter_quality_runs(spark: SparkSession, root: str) -> DataFrame:
@@ -132,18 +140,29 @@ def violations(spark: SparkSession, root: str) -> DataFrame:
     return Corpus(spark, root).violations
 
 
-def validate_studies(spark: SparkSession, root: str) -> DataFrame:
-    """Check-only run: a verdict and error count per study."""
-    return Corpus(spark, root).verdicts
+def validate_studies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Check-only run: a verdict and error count per study; the findings go to the table ``violations``."""
+    c = Corpus(spark, root)
+    publish(c.violations, "violations", out)
+    return c.verdicts
 
 
 def _units(c: Corpus) -> DataFrame:
-    return units.configure_units(R.keep_good_quality(c.accepted_runs()))
+    runs = c.accepted_runs()
+    return units.configure_units(R.keep_good_quality(runs), runs)
 
 
-def configure_units(spark: SparkSession, root: str) -> DataFrame:
-    """Unit properties of accepted studies, from rows not marked ``not ok``."""
-    return _units(Corpus(spark, root))
+def configure_units(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Unit properties of accepted studies, from rows not marked ``not ok``; any row can make a study controlled.
+
+    The result is written as the table ``units``; the narrow views of what affects quantification and tertiary
+    analysis go to ``quantification_view`` and ``tertiary_view``.
+    """
+    c = Corpus(spark, root)
+    out = out or new_folder(spark, "units")
+    publish(units.quant_view(R.keep_good_quality(c.accepted_runs())), "quantification_view", out)
+    publish(C.tertiary_view(condensed_metadata(c), c.idf), "tertiary_view", out)
+    return publish(_units(c), "units", out)
 
 
 def quant_view(spark: SparkSession, root: str) -> DataFrame:
@@ -158,15 +177,21 @@ def library_metadata(spark: SparkSession, root: str) -> DataFrame:
     return sheet_views.library_metadata(sheet_views.library_key(c.runs, unit_table), c.sheet, c.idf)
 
 
-def ingest_study_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """Run table of accepted, non-excluded studies: one row per distinct run of each unit."""
+def ingest_study_metadata(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run table of accepted, non-excluded studies: one row per distinct run of each unit.
+
+    It is written as the table ``runs``, parted by unit, and the findings of every rule as ``violations``.
+    """
     c = Corpus(spark, root)
     excluded = c.exclusions.select("experiment")
     kept = (c.accepted_runs()
             .filter(~F.col("experiment").contains("ANND"))
             .join(excluded, "experiment", "left_anti"))
-    return (kept.groupBy("experiment", "species", "protocol", "run")
+    out = out or new_folder(spark, "metadata")
+    publish(c.violations, "violations", out)
+    runs = (kept.groupBy("experiment", "species", "protocol", "run")
             .agg(F.min_by(F.when(F.col("is_accepted_droplet"), F.lit("SINGLE"))
                           .otherwise(F.upper("library_layout")), "row_no").alias("layout"),
                  F.bool_or("is_accepted_droplet").alias("is_droplet"),
                  F.count("*").cast("int").alias("n_rows")))
+    return publish(runs, "runs", out, UNIT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellsheaf.operators import quant as Q, reads as RD, reference as REF, runs as R
 from cellsheaf.plans.corpus import Corpus
+from cellsheaf.session import new_folder, publish
 
 
 def _reads(c: Corpus) -> DataFrame:
@@ -113,8 +114,9 @@ def droplet_counts(c: Corpus, cell_count: int | None = None) -> DataFrame:
     return Q.count_umis(barcoded, assigned, cell_count)
 
 
-def quantify_droplet_reads(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct UMIs per droplet cell barcode and gene."""
+def quantify_droplet_reads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Distinct UMIs per droplet cell barcode and gene; reads in and assigned per run go to the table ``run_statistics``."""
+    publish(quantification_stats(spark, root), "run_statistics", out)
     return count_umis(spark, root)
 
 
@@ -213,9 +215,14 @@ def read_sequences(spark: SparkSession, root: str) -> DataFrame:
     return REF.read_sequences(Corpus(spark, root).table("cdna_records"))
 
 
-def build_reference_tables(spark: SparkSession, root: str) -> DataFrame:
+def build_reference_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each transcript with its gene's annotation; the tables ``transcript_to_gene`` and ``gene_annotation`` are written."""
     c = Corpus(spark, root)
-    return REF.reference_tables(REF.read_features(c.table("gtf_rows")), REF.read_sequences(c.table("cdna_records")))
+    features, sequences = REF.read_features(c.table("gtf_rows")), REF.read_sequences(c.table("cdna_records"))
+    out = out or new_folder(spark, "reference")
+    publish(REF.transcript_to_gene(features, sequences), "transcript_to_gene", out)
+    publish(REF.gene_annotation(features), "gene_annotation", out)
+    return REF.reference_tables(features, sequences)
 
 
 def gene_annotation(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from cellsheaf.operators import changes as CH, listing as L
 from cellsheaf.operators.fields import normalise_runs, sheet_rows
 from cellsheaf.functions.rules import stale_stage_table
 from cellsheaf.plans.corpus import Corpus
+from cellsheaf.session import new_folder, publish
 from cellsheaf.sources.sheets import recent_revisions
 
 
@@ -80,8 +81,17 @@ def _changes(c: Corpus) -> DataFrame:
     return CH.classify_changes(units, diffs, L.stage_outputs(_parsed(c)))
 
 
-def detect_study_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _changes(Corpus(spark, root))
+def detect_study_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The earliest stage that each study must rerun from.
+
+    The latest views go to the table ``snapshot``, and the outputs that the changes make stale to ``stale_outputs``.
+    """
+    c = Corpus(spark, root)
+    out = out or new_folder(spark, "changes")
+    changes = publish(_changes(c), "change_classes", out)
+    publish(latest_snapshot(spark, root), "snapshot", out)
+    publish(L.stale_outputs(changes, _parsed(c)), "stale_outputs", out)
+    return changes
 
 
 def stale_outputs(spark: SparkSession, root: str) -> DataFrame:

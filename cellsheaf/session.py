@@ -102,3 +102,19 @@ class PassTables:
             delete_folder(self.spark, os.path.join(self.folder, str(self.passes - 1)))
         self.passes += 1
         return self.spark.read.parquet(path)
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder in the shared one that nothing uses yet."""
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def publish(df: DataFrame, name: str, out: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` written as the table ``name`` under the folder ``out`` and read back from there.
+
+    Without ``out`` the table goes to a new folder in the shared one. An existing table is never overwritten.
+    """
+    spark = df.sparkSession
+    path = os.path.join(out or new_folder(spark, "tables"), name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

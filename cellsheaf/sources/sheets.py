@@ -84,7 +84,7 @@ def parse_idf(idf_lines: DataFrame) -> DataFrame:
     that still repeats the first line counts.
     """
     lines = idf_entries(idf_lines).filter(~F.col("key").isin(*REPEATABLE_IDF_KEYS))
-    resolved = F.when(F.col("key").startswith("ea"), F.substring("key", 3, 1 << 20)).otherwise(F.col("key"))
+    resolved = F.regexp_replace("key", "^ea", "")
     priority = F.when(F.col("key") == "eaexperimenttype", F.lit(0)).otherwise(F.lit(1))
     return (lines.select("experiment", resolved.alias("key"), priority.alias("priority"), "line_no",
                          F.filter("vals", lambda v: v != "").alias("values"))
