@@ -80,6 +80,21 @@ def first_row_attributes(sheet: DataFrame, runs: DataFrame) -> DataFrame:
             .agg(F.min_by("value", "col_no").alias("value"), F.min("col_no").alias("col_no")))
 
 
+def unit_cells(cells: DataFrame, runs: DataFrame, attributes: DataFrame, idf: DataFrame) -> DataFrame:
+    """The cells of each unit (experiment, species, protocol) with their library's batch.
+
+    A cell belongs to the units whose sheet rows name its library. The batch is the attribute that the study's
+    description calls its batch effect; null where it names none.
+    """
+    units = runs.select(*ES, "protocol", F.col("run").alias("library")).distinct()
+    effect = (idf.filter(F.col("key") == "batcheffect")
+              .select("experiment", F.lower(F.try_element_at("values", F.lit(1))).alias("name")))
+    batches = (attributes.join(effect, ["experiment", "name"])
+               .groupBy("experiment", "library").agg(F.min_by("value", "col_no").alias("batch")))
+    return (cells.join(units, [*ES, "library"]).join(batches, ["experiment", "library"], "left")
+            .select(*ES, "protocol", "cell", "library", "batch"))
+
+
 def latest_labels(labels: DataFrame) -> DataFrame:
     """One label row per (experiment, cell id): the latest annotation."""
     return (labels.groupBy("experiment", "cell_id")

@@ -9,28 +9,31 @@ so a null and an empty value stay different.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellsheaf.functions.text import is_filled
 from cellsheaf.operators.runs import GEOMETRY
 
 UNIT = ["experiment", "species", "protocol"]
 
-QUANT_FIELDS = ["run", "library_layout", "read1_file", "read2_file", "index1_file",
+QUANT_FIELDS = ["raw_run", "library_layout", "read1_file", "read2_file", "index1_file",
                 *[g[1].replace(" ", "_") for g in GEOMETRY], "spike_in", "technical_replicate_group",
                 "library_strand"]
 
 
 def view_lines(runs: DataFrame, sheet: DataFrame) -> DataFrame:
-    """(experiment, revision, species, protocol, row_no, view, line) for both views of every row."""
+    """(experiment, revision, species, protocol, row_no, view, line) for both views of every row.
+
+    Values are compared as the sheet gives them (``raw_run`` is the run before cleaning); moving or renaming a column
+    is no change.
+    """
     quant = runs.select("experiment", "revision", "species", "protocol", "row_no",
                         F.lit("quantification").alias("view"),
-                        F.to_json(F.struct(*QUANT_FIELDS, F.filter("fastq_uris", lambda u: is_filled(u))
-                                           .alias("fastq_uris"))).alias("line"))
+                        F.to_json(F.struct(*QUANT_FIELDS, "fastq_uris")).alias("line"))
     attrs = (sheet.filter(F.col("kind").isin("characteristic", "factor"))
              .groupBy("experiment", "revision", "row_no")
-             .agg(F.to_json(F.array_sort(F.collect_list(F.struct("col_no", "header", "value")))).alias("line")))
+             .agg(F.to_json(F.transform(F.array_sort(F.collect_list(F.struct("col_no", "value"))), lambda v: v["value"]))
+                  .alias("line")))
     units = runs.select("experiment", "revision", "row_no", "species", "protocol")
     tert = (units.join(attrs, ["experiment", "revision", "row_no"], "left")
             .select("experiment", "revision", "species", "protocol", "row_no",
@@ -45,6 +48,18 @@ def unit_views(lines: DataFrame) -> DataFrame:
             .withColumn("lines", F.transform("rows", lambda r: r["line"])).drop("rows"))
 
 
+def revision_changes(views: DataFrame) -> DataFrame:
+    """(experiment, revision, change_class): what each revision changes against the one before it."""
+    def state(view: str):
+        unit = F.struct("species", "protocol", F.sha2(F.to_json("lines"), 256).alias("digest"))
+        return F.array_sort(F.collect_list(F.when(F.col("view") == view, unit)))
+    order = Window.partitionBy("experiment").orderBy("revision")
+    states = views.groupBy("experiment", "revision").agg(state("quantification").alias("q"), state("tertiary").alias("t"))
+    cls = (F.when(F.lag("q").over(order).isNull() | (F.col("q") != F.lag("q").over(order)), "changed_for_quantification")
+           .when(F.col("t") != F.lag("t").over(order), "changed_for_aggregation").otherwise("unchanged"))
+    return states.select("experiment", "revision", cls.alias("change_class"))
+
+
 def diff_snapshots(new_views: DataFrame, old_views: DataFrame) -> DataFrame:
     """Per unit and view whether the new revision differs from the old one.
 

@@ -18,6 +18,12 @@ def study_matrix(c: Corpus, rename_libraries: bool = False) -> DataFrame:
     return M.study_matrix(counts, run_name("library") if rename_libraries else None)
 
 
+def every_study_matrix(c: Corpus) -> DataFrame:
+    """The matrices of all studies with stored counts, deeply sequenced ones included."""
+    columns = [*ES, "library", "barcode", "gene_id", "value"]
+    return M.study_matrix(c.table("library_counts").select(*columns).unionByName(c.table("deep_counts").select(*columns)))
+
+
 def aggregate_study_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One sparse gene-by-cell matrix per experiment and species; droplet cells are LIBRARY-BARCODE.
 
@@ -130,6 +136,13 @@ def _cell_metadata_inputs(c: Corpus):
     return cells, attrs
 
 
+def unit_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The matrix cells of every unit, with the batch of their library."""
+    c = Corpus(spark, root)
+    cells, attrs = _cell_metadata_inputs(c)
+    return C.unit_cells(cells, c.runs, attrs, c.idf)
+
+
 def expand_cell_metadata(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     cells, attrs = _cell_metadata_inputs(c)

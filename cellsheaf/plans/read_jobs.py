@@ -149,24 +149,14 @@ def quantification_stats(spark: SparkSession, root: str) -> DataFrame:
                       .alias("assigned_rate"))
 
 
-def approx_barcodes_per_run(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct barcodes and molecules per droplet run; exact where the estimate is small.
+def approx_barcodes_per_run(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct barcodes and molecules (barcode with UMI) per droplet run.
 
-    HyperLogLog++ sketches are merged map-side; runs whose estimate is below
-    the exactness bound are recounted exactly from their own rows only.
+    Counted exactly: molecules are made distinct and counted per barcode first, so a run's rows spread over many tasks.
     """
-    b = _barcoded(Corpus(spark, root)).select("run", "barcode", F.concat_ws("_", "barcode", "umi").alias("molecule"))
-    approx = b.groupBy("run").agg(F.approx_count_distinct("barcode", rsd).alias("barcodes"),
-                                  F.approx_count_distinct("molecule", rsd).alias("molecules"))
-    small = approx.filter((F.col("barcodes") < 2000) | (F.col("molecules") < 2000)).select("run")
-    exact = (b.join(small, "run", "left_semi").groupBy("run")
-             .agg(F.count_distinct("barcode").alias("eb"), F.count_distinct("molecule").alias("em")))
-    j = approx.join(exact, "run", "left")
-    return j.select("run",
-                    F.when(F.col("barcodes") < 2000, F.col("eb")).otherwise(F.col("barcodes")).cast("bigint")
-                    .alias("barcodes"),
-                    F.when(F.col("molecules") < 2000, F.col("em")).otherwise(F.col("molecules")).cast("bigint")
-                    .alias("molecules"))
+    molecules = _barcoded(Corpus(spark, root)).select("run", "barcode", "umi").distinct()
+    per_barcode = molecules.groupBy("run", "barcode").agg(F.count("*").alias("molecules"))
+    return per_barcode.groupBy("run").agg(F.count("barcode").alias("barcodes"), F.sum("molecules").alias("molecules"))
 
 
 def _plate_cdna(c: Corpus) -> DataFrame:

@@ -10,8 +10,8 @@ from cellsheaf.streaming import sheet_updates as SU
 def ingest_sheet_updates_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Stream the corpus's sheet cells through the idempotent snapshot store; the current snapshot per study."""
     workdir = workdir or SU.new_workdir(spark)
-    store = SU.run_stream(spark, root, workdir, "sheet_entries*.parquet")
-    return SU.snapshot(SU.stored_cells(spark, store))
+    SU.run_stream(spark, root, workdir, "sheet_entries*.parquet")
+    return SU.current(spark, workdir, "snapshot")
 
 
 def sheet_revision_verdicts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:

@@ -43,12 +43,23 @@ def study_backlog(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return L.study_backlog(study_freshness(spark, root), n)
 
 
-def corpus_sweep(spark: SparkSession, root: str, batch: int = 10) -> DataFrame:
-    """The studies a sweep starts now: the first ``batch`` new, non-excluded studies by id."""
-    c = Corpus(spark, root)
+def chosen_studies(c: Corpus, batch: int = 10) -> DataFrame:
+    """The first ``batch`` new, non-excluded studies by id, ranked."""
     return L.first_by_id(L.sweep_candidates(_parsed(c), _studies(c), c.registries), batch)
 
 
+def corpus_sweep(spark: SparkSession, root: str, batch: int = 10, out: str | None = None) -> DataFrame:
+    """The studies a sweep starts now.
+
+    They go to the table ``started``, from which processing takes its work; the exclusions with the failed studies
+    appended go to ``exclusions``.
+    """
+    c = Corpus(spark, root)
+    out = out or new_folder(spark, "sweep")
+    publish(L.failed_studies(c.registries), "exclusions", out)
+    return publish(chosen_studies(c, batch), "started", out)
+
+
 def completed_bundles(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return L.completed_bundles(_parsed(c), L.exclusions(c.registries))
@@ -62,7 +73,7 @@ def status_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _unit_views(c: Corpus) -> tuple[DataFrame, DataFrame]:
     cells = recent_revisions(c.table("sheet_entries"), 2)
-    runs = normalise_runs(sheet_rows(cells.drop("rev_rank")))
+    runs = normalise_runs(sheet_rows(cells.drop("rev_rank")).withColumn("raw_run", F.col("run")))
     ranks = cells.select("experiment", "revision", "rev_rank").distinct()
     views = CH.unit_views(CH.view_lines(runs, cells)).join(ranks, ["experiment", "revision"])
     return views.filter("rev_rank = 1"), views.filter("rev_rank = 2")
@@ -108,7 +119,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def studies_to_process(spark: SparkSession, root: str) -> DataFrame:
     """Swept studies with their change class per species."""
     c = Corpus(spark, root)
-    chosen = corpus_sweep(spark, root)
+    chosen = chosen_studies(c)
     return _changes(c).join(chosen, "experiment").select("experiment", "species", "change_class", "rank")
 
 

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ["sheet_entries", "idf_lines", "fastq_reads", "library_counts", "cell_labels", "cdna_records",
+TABLES = ["sheet_entries", "idf_lines", "fastq_reads", "library_counts", "deep_counts", "cell_labels", "cdna_records",
           "gtf_rows", "file_listing", "registry_lines", "privacy_responses", "ontology_terms"]
 
 

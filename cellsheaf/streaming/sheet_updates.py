@@ -4,9 +4,10 @@ Sheet cells arrive as a stream (a folder of Parquet files).  Each
 micro-batch is written, deduplicated on ``entry_key``, into a store folder
 keyed by batch id, overwriting that batch's folder only, so replaying a batch
 after a restart writes the same rows again instead of adding them twice.  The
-stream's offsets live in its checkpoint folder.  The current snapshot per
-study is derived from the store: the highest revision seen wins, so a late
-older revision never replaces a newer one.
+stream's offsets live in its checkpoint folder.  Each
+micro-batch then rewrites the snapshot, rule violations and change classes of
+the studies that it touches: the highest revision seen wins, so a late older
+revision never replaces a newer one.
 """
 
 from __future__ import annotations
@@ -17,32 +18,52 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsheaf.operators import checks
+from cellsheaf.operators import changes as CH, checks
 from cellsheaf.operators.fields import normalise_runs, sheet_rows
 from cellsheaf.session import checkpoint_dir
 from cellsheaf.sources.sheets import with_names
 
 
-def _write_batch(store: str):
+def _write_batch(workdir: str):
+    """Stores a micro-batch, then the snapshot, violations and change classes of the studies that it touches."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.dropDuplicates(["entry_key"])
-         .write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}")))
+        def put(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").parquet(os.path.join(workdir, name, f"batch={batch_id}"))
+
+        spark = batch.sparkSession
+        put(batch.dropDuplicates(["entry_key"]), "store")
+        store = os.path.join(workdir, "store")
+        touched = spark.read.parquet(store).where(F.col("batch") == batch_id).select("experiment").distinct()
+        cells = stored_cells(spark, store).join(touched, "experiment", "left_semi")
+        put(snapshot(cells), "snapshot")
+        named, runs = _revisions(cells)
+        put(checks.sheet_violations(named, runs), "violations")
+        put(CH.revision_changes(CH.unit_views(CH.view_lines(runs, named))), "revision_changes")
     return write
 
 
+def current(spark: SparkSession, workdir: str, name: str) -> DataFrame:
+    """The table ``snapshot``, ``violations`` or ``revision_changes`` as it stands: each study's rows come from the
+    last micro-batch that touched it."""
+    rows = spark.read.parquet(os.path.join(workdir, name))
+    last = (spark.read.parquet(os.path.join(workdir, "snapshot")).groupBy("experiment").agg(F.max("batch").alias("batch")))
+    return rows.join(last, ["experiment", "batch"], "left_semi").drop("batch")
+
+
 def run_stream(spark: SparkSession, source_dir: str, workdir: str, name_glob: str = "*.parquet",
                max_files_per_trigger: int = 1) -> str:
-    """Ingest every file of ``source_dir`` matching ``name_glob`` available now; returns the store folder.
+    """Ingest every file, or folder of files, of ``source_dir`` that matches ``name_glob``; returns the store folder.
 
     ``workdir`` holds the stream checkpoint and the store; running again with
     the same ``workdir`` resumes from the checkpoint and processes only new
     files.
     """
-    schema = spark.read.option("pathGlobFilter", name_glob).parquet(source_dir).schema
+    source = os.path.join(source_dir, name_glob)
+    schema = spark.read.parquet(source).schema
     store = os.path.join(workdir, "store")
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-             .option("pathGlobFilter", name_glob).parquet(source_dir)
-             .writeStream.foreachBatch(_write_batch(store))
+             .parquet(source)
+             .writeStream.foreachBatch(_write_batch(workdir))
              .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -67,10 +88,15 @@ def snapshot(cells: DataFrame) -> DataFrame:
                     F.col("revisions_seen").cast("bigint").alias("revisions_seen")))
 
 
+def _revisions(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Named cells and normalised rows of every stored revision."""
+    named = with_names(cells.select("experiment", "revision", "modified_at", "row_no", "col_no", "header", "value"))
+    return named, normalise_runs(sheet_rows(named).withColumn("raw_run", F.col("run")))
+
+
 def revision_verdicts(cells: DataFrame) -> DataFrame:
     """Sheet-rule verdict for every stored revision (description rules need the descriptions)."""
-    named = with_names(cells.select("experiment", "revision", "modified_at", "row_no", "col_no", "header", "value"))
-    runs = normalise_runs(sheet_rows(named))
+    named, runs = _revisions(cells)
     found = checks.sheet_violations(named, runs)
     errors = (found.filter(F.col("severity") == "error")
               .groupBy("experiment", "revision").agg(F.count_distinct(F.struct("rule", "row_no")).alias("n_errors")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellsheaf.functions.indexing import positional_index
 from cellsheaf.operators import matrix as M
-from cellsheaf.plans import matrix_jobs, metadata_jobs, read_jobs, sweep_jobs
+from cellsheaf.plans import matrix_jobs, metadata_jobs, output_jobs, read_jobs, sweep_jobs
 from cellsheaf.sinks import files
 
 
@@ -56,3 +56,16 @@ def test_jobs_write_their_tables(spark, data_dir, tmp_path, job, tables):
     assert job(spark, os.path.join(data_dir, "sf0.001"), out=str(tmp_path)).count() > 0
     for name in tables:
         assert spark.read.parquet(str(tmp_path / name)).count() > 0 or name == "stale_outputs"
+
+
+def test_manifests_name_folders_that_exist(spark, tmp_path):
+    raw = spark.range(200).selectExpr("'E' experiment", "if(id < 100, 's', 't') species", "concat('c', id % 20) cell", "concat('g', id) gene_id",
+                                      "double(100 + id) value")
+    one = raw.where("species = 's'").select("experiment", "species", "cell")
+    analysis = {"clusters": one.selectExpr("*", "1.0D resolution", "0 cluster"), "markers": one.limit(0),
+                "cells": one.selectExpr("*", "array(1.0D) pca", "0.5D umap_x", "0.5D umap_y")}
+    got = output_jobs.export_bundle(raw, analysis, {"cell_metadata": one}, str(tmp_path / "bundle")).collect()
+    assert all(os.path.isdir(tmp_path / "bundle" / r.folder) for r in got)
+    parts = {s: {r.part for r in got if r.species == s} for s in "st"}
+    assert parts["s"] - parts["t"] >= {"clusters", "layout", "cell_metadata"} and "cluster_markers" not in parts["s"]
+    assert "matrices/raw/matrix.mtx.gz" in parts["t"]
