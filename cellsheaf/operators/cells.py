@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellsheaf.functions.indexing import positional_index
 from cellsheaf.functions.rules import CELL_TYPE_FIELDS
-from cellsheaf.functions.text import fold_punctuation, run_name
+from cellsheaf.functions.text import fold_punctuation, run_name, single_spaced_lower
 
 ES = ["experiment", "species"]
 LABEL_NAMES = [("cell_type", "cell type"), ("inferred_cell_type", "inferred cell type")]
+# Values that say nothing and so need no ontology term.
+NO_TERM_NEEDED = ["", "na", "-1", "not available", "not applicable"]
 
 
 def cell_to_library(labels: DataFrame, split: str = "last") -> DataFrame:
@@ -144,17 +147,45 @@ def expand_cell_metadata(cells: DataFrame, attributes: DataFrame, labels: DataFr
     return out, missing.select("experiment", "cell", "library")
 
 
+def term_texts(terms: DataFrame) -> DataFrame:
+    """(name, key, term_id): the smallest term of each attribute per label or synonym, trimmed and lower-cased."""
+    return (terms.select("term_id", "attribute", F.explode(F.concat(F.array("label"), "synonyms")).alias("text"))
+            .select("term_id", F.col("attribute").alias("name"), F.lower(F.trim("text")).alias("key"))
+            .groupBy("name", "key").agg(F.min("term_id").alias("term_id")))
+
+
 def annotate_ontology(condensed: DataFrame, terms: DataFrame) -> DataFrame:
     """Adds ``term_id``: the smallest term of the same attribute whose label or a synonym equals the value
     (trimmed, case ignored)."""
-    texts = (terms.select("term_id", "attribute", F.explode(F.concat(F.array("label"), "synonyms")).alias("text"))
-             .select("term_id", F.col("attribute").alias("name"), F.lower(F.trim("text")).alias("key"))
-             .groupBy("name", "key").agg(F.min("term_id").alias("term_id")))
     return (condensed.withColumn("key", F.lower(F.trim("value")))
-            .join(texts, ["name", "key"], "left")
+            .join(term_texts(terms), ["name", "key"], "left")
             .select("experiment", "cell", "kind", "name", "value", "term_id"))
 
 
+def cell_type_terms(matched: DataFrame, terms: DataFrame) -> DataFrame:
+    """(experiment, cell, term_id) of the cells whose matched type is a known cell type."""
+    types = term_texts(terms).filter(F.col("name") == "cell type").select("key", "term_id")
+    return (matched.withColumn("key", F.lower(F.trim("cell_type"))).join(types, "key")
+            .select("experiment", "cell", "term_id"))
+
+
+def curation_worklist(annotated: DataFrame, terms: DataFrame) -> DataFrame:
+    """Values that no ontology term covers, those of most cells first.
+
+    Only attributes that the ontology has are listed. Spellings that differ in case or white space are one value.
+    """
+    value = single_spaced_lower("value")
+    open_values = (annotated.filter(F.col("term_id").isNull())
+                   .join(terms.select(F.col("attribute").alias("name")).distinct(), "name", "left_semi")
+                   .select("name", value.alias("value"), F.col("value").alias("spelling"), "experiment", "cell")
+                   .filter(~F.col("value").isin(*NO_TERM_NEEDED)))
+    counted = open_values.groupBy("name", "value").agg(
+        F.count_distinct("experiment", "cell").alias("n_cells"), F.count_distinct("experiment").alias("n_experiments"),
+        F.count_distinct("spelling").alias("n_spellings"))
+    return (positional_index(counted.withColumn("fewest", -F.col("n_cells")), [], ["fewest", "name", "value"], "ord")
+            .drop("fewest"))
+
+
 def wide_name(kind: str, name: str) -> str:
     return ("Factor" if kind == "factor" else "Characteristic") + f"[{name}]"
 

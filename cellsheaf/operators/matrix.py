@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.indexing import positional_index
+from cellsheaf.operators.reference import SPIKE_PREFIX
 
 ES = ["experiment", "species"]
 INF = float("inf")
@@ -56,6 +57,22 @@ def cell_stats(matrix: DataFrame) -> DataFrame:
             .agg(F.sum("value").alias("total"), F.count_if(F.col("value") > 0).alias("n_genes")))
 
 
+def quality_metrics(matrix: DataFrame, annotation: DataFrame) -> DataFrame:
+    """Total, detected genes and the shares of mitochondrial and spike-in counts of every cell.
+
+    Spike-ins count neither as genes nor in the total behind the mitochondrial share; a share of nothing is null.
+    """
+    mito = annotation.filter("mito").select("gene_id", F.lit(True).alias("mito"))
+    spike = F.col("gene_id").startswith(SPIKE_PREFIX)
+    sums = (matrix.join(mito, "gene_id", "left").groupBy(*ES, "cell")
+            .agg(F.sum("value").alias("total"), F.count_if((F.col("value") > 0) & ~spike).alias("n_genes"),
+                 F.sum(F.when(spike, F.lit(0.0)).otherwise(F.col("value"))).alias("own"),
+                 F.sum(F.when(spike, F.col("value")).otherwise(F.lit(0.0))).alias("spikes"),
+                 F.sum(F.when(F.col("mito"), F.col("value")).otherwise(F.lit(0.0))).alias("mito")))
+    return sums.select(*ES, "cell", "total", "n_genes", F.try_divide("mito", "own").alias("mito_share"),
+                       F.try_divide("spikes", "total").alias("spike_share"))
+
+
 def filter_cells(matrix: DataFrame, min_counts: float = 1000, min_genes: int = 4500,
                  max_counts: float = INF, max_genes: float = INF) -> DataFrame:
     """Cells whose total and detected gene count lie within the inclusive bounds."""
@@ -185,6 +202,20 @@ def group_stats(normalised: DataFrame, groups: DataFrame) -> DataFrame:
     return _median_and_mean(ranked)
 
 
+def expression_atlas(normalised: DataFrame, cells: DataFrame) -> DataFrame:
+    """Mean expression per species, cell-type term and gene over all studies, cells without the gene as zero.
+
+    ``cells`` gives the ``term_id`` of each cell. Genes that no cell of a term shows have no row.
+    """
+    sizes = cells.groupBy("species", "term_id").agg(F.count_distinct("experiment").alias("n_studies"),
+                                                    F.count("*").alias("n_cells"))
+    sums = (normalised.join(cells, [*ES, "cell"]).groupBy("species", "term_id", "gene_id")
+            .agg(F.count_if(F.col("value") > 0).alias("n_detected"), F.sum("value").alias("total")))
+    return (sums.join(sizes, ["species", "term_id"])
+            .select("species", "term_id", "gene_id", "n_studies", "n_cells", "n_detected",
+                    (F.col("total") / F.col("n_cells")).alias("mean")))
+
+
 def _median_and_mean(ranked: DataFrame) -> DataFrame:
     """A value at overall rank r is 0 while r is within the zeros, else the (r - zeros)-th non-zero."""
     zeros = F.col("n_cells") - F.col("nnz")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellsheaf.functions.text import run_name
+
 PHRED_OFFSET = 33
 PAIR = ["run", "record_no"]
 
@@ -115,3 +117,26 @@ def pair_barcodes(reads: DataFrame, geometry: DataFrame) -> DataFrame:
         F.substring("seq1", F.col("barcode_offset") + 1, F.col("barcode_size")).alias("barcode"),
         F.substring("seq1", F.col("umi_offset") + 1, F.col("umi_size")).alias("umi"),
         "cdna", "cdna_key")
+
+
+def reconcile(reads: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per run of the sheets or the reads, telling whether its delivered records are complete.
+
+    ``n_unpaired`` counts records with one mate only (0 for single-end runs) and ``n_gaps`` the record numbers
+    below the run's highest that are missing. Records are folded per record number first, so repeated rows count
+    once and a run with most of the reads is spread over many tasks.
+    """
+    named = F.trim("run") != ""
+    paired = F.col("is_droplet") | F.coalesce(F.upper("layout").contains("PAIRED"), F.lit(False))
+    sheet = runs.filter(named).groupBy("run").agg(F.bool_or(paired).alias("paired")).withColumn("in_sheet", F.lit(True))
+    records = (reads.withColumn("run", run_name("run")).filter(named).groupBy(*PAIR)
+               .agg(F.bool_or(F.col("mate") == 1).alias("first"), F.bool_or(F.col("mate") == 2).alias("second")))
+    delivered = records.groupBy("run").agg(
+        F.count("*").alias("n_records"), F.count_if(F.col("first") != F.col("second")).alias("n_single"),
+        (F.greatest(F.max("record_no"), F.lit(0)) - F.count_if(F.col("record_no") >= 1)).alias("n_gaps"))
+    both = (sheet.join(delivered, "run", "full")
+            .fillna(False, ["in_sheet", "paired"]).fillna(0, ["n_records", "n_single", "n_gaps"])
+            .withColumn("n_unpaired", F.when(F.col("paired"), F.col("n_single")).otherwise(F.lit(0))))
+    status = (F.when(F.col("n_records") == 0, "no_reads").when(~F.col("in_sheet"), "not_in_sheet")
+              .when((F.col("n_unpaired") > 0) | (F.col("n_gaps") > 0), "incomplete").otherwise("complete"))
+    return both.select("run", "in_sheet", "paired", "n_records", "n_unpaired", "n_gaps", status.alias("status"))

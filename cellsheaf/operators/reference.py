@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SPIKE_FILE = "ercc.fa"
 CONTAMINANT_FILE = "contaminants.fa"
+SPIKE_PREFIX = "ERCC-"
 
 
 def attribute_map(attributes):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.text import run_name
-from cellsheaf.operators import cells as C, matrix as M, reduction
+from cellsheaf.operators import cells as C, matrix as M, reduction, reference as REF
 from cellsheaf.plans.corpus import Corpus
 from cellsheaf.session import new_folder, publish
 
@@ -65,6 +65,12 @@ def unmatched_experiments(spark: SparkSession, root: str) -> DataFrame:
     return _matched(Corpus(spark, root))[1]
 
 
+def cell_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per matrix cell: total, detected genes, mitochondrial and spike-in share, to judge damaged cells."""
+    c = Corpus(spark, root)
+    return M.quality_metrics(study_matrix(c), REF.gene_annotation(REF.read_features(c.table("gtf_rows"))))
+
+
 def filter_cells(spark: SparkSession, root: str, min_counts: float = 1000, min_genes: int = 4500) -> DataFrame:
     return M.filter_cells(study_matrix(Corpus(spark, root)), min_counts, min_genes)
 
@@ -107,6 +113,14 @@ def group_stats(spark: SparkSession, root: str) -> DataFrame:
     return M.group_stats(m, groups).withColumnRenamed("group", "cell_type")
 
 
+def expression_atlas(spark: SparkSession, root: str) -> DataFrame:
+    """Expression of every gene in every ontology cell type across all studies of a species."""
+    c = Corpus(spark, root)
+    m = M.normalise(study_matrix(c, rename_libraries=True))
+    types = C.cell_type_terms(_matched(c)[0], c.table("ontology_terms"))
+    return M.expression_atlas(m, m.select(*ES, "cell").distinct().join(types, ["experiment", "cell"]))
+
+
 def variable_genes(spark: SparkSession, root: str) -> DataFrame:
     return M.variable_genes(M.normalise(study_matrix(Corpus(spark, root))))
 
@@ -170,6 +184,13 @@ def annotate_ontology(spark: SparkSession, root: str) -> DataFrame:
     return C.annotate_ontology(condensed_metadata(c), c.table("ontology_terms"))
 
 
+def curation_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Metadata values without an ontology term, ranked by the cells they affect."""
+    c = Corpus(spark, root)
+    terms = c.table("ontology_terms")
+    return C.curation_worklist(C.annotate_ontology(condensed_metadata(c), terms), terms)
+
+
 def unmelt_metadata(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     return C.unmelt(C.annotate_ontology(condensed_metadata(c), c.table("ontology_terms")))
@@ -221,3 +242,17 @@ CELL_LIBRARY_SQL = """
 SELECT DISTINCT experiment, cell_id, regexp_replace(cell_id, '-[^-]*$', '') AS library
 FROM cell_labels
 """
+
+CELL_QUALITY_SQL = """
+WITH m AS (""" + STUDY_MATRIX_SQL + """),
+mito AS (
+  SELECT DISTINCT regexp_extract(attributes, 'gene_id "([^"]*)"', 1) AS gene_id FROM gtf_rows
+  WHERE feature = 'gene' AND (lower(seqname) = 'mt' OR regexp_matches(attributes, 'gene_biotype "(?i:mt_)'))
+)
+SELECT experiment, species, cell, sum(value) AS total,
+       count(*) FILTER (WHERE value > 0 AND NOT starts_with(gene_id, 'ERCC-')) AS n_genes,
+       coalesce(sum(value) FILTER (WHERE gene_id IN (SELECT gene_id FROM mito)), 0)
+         / nullif(sum(value) FILTER (WHERE NOT starts_with(gene_id, 'ERCC-')), 0) AS mito_share,
+       coalesce(sum(value) FILTER (WHERE starts_with(gene_id, 'ERCC-')), 0) / nullif(sum(value), 0) AS spike_share
+FROM m GROUP BY 1, 2, 3
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsheaf.operators import quant as Q, reads as RD, reference as REF, runs as R
+from cellsheaf.operators import quant as Q, reads as RD, reference as REF, runs as R, units
 from cellsheaf.plans.corpus import Corpus
 from cellsheaf.session import new_folder, publish
 
@@ -125,6 +125,18 @@ def assign_reads(spark: SparkSession, root: str) -> DataFrame:
     return Q.equivalence_classes(_classes(Corpus(spark, root)))
 
 
+def pool_technical_replicates(spark: SparkSession, root: str) -> DataFrame:
+    """Read classes of all plate libraries, those of technical replicates pooled."""
+    c = Corpus(spark, root)
+    return Q.pool_classes(Q.equivalence_classes(_classes(c)), units.plate_libraries(c.runs))
+
+
+def reconcile_reads(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered reads against the sample sheets: missing runs, unknown runs, missing mates and gaps."""
+    c = Corpus(spark, root)
+    return RD.reconcile(c.table("fastq_reads"), c.runs)
+
+
 def _kept_pairs(c: Corpus) -> DataFrame:
     reads = _reads(c)
     good_quality = RD.filter_read_quality(reads).select("run", "record_no").distinct()
