@@ -104,16 +104,23 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column) -> DataFram
 def mask_live_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
     """The documents with every live credential's characters replaced by ``[SECRET]``; examples stay.
 
-    Rows that share a doc_id get the spans of all of them that lie within their text.
+    Live credentials that overlap are replaced as one. Rows that share a doc_id get the spans of all of them that lie
+    within their text; rows without a doc_id go by their text.
     """
-    live = (find_secrets(docs, repository, owner)
-            .select("doc_id", F.explode(F.filter("added", lambda s: s["kind"] == LIVE)).alias("s"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("s.start", "s.end"))).alias("_live")))
     text = F.col("text")
-    # from the last span to the first, so that the earlier places still hold
-    masked = F.aggregate(F.reverse("_live"), F.struct(text.alias("t"), F.lit(2**31 - 1).cast("bigint").alias("after")), lambda done, s: F.when(
-        s["end"] > done["after"], done).otherwise(F.struct(
-            F.concat(F.substr(done["t"], F.lit(1), s["start"].cast("int")), F.lit("[SECRET]"),
-                     F.substr(done["t"], s["end"].cast("int") + 1)).alias("t"), s["start"].alias("after"))))["t"]
-    return docs.join(live, "doc_id", "left").select(
+    key = F.coalesce("doc_id", F.xxhash64(text))
+    live = (find_secrets(docs.withColumn("doc_id", key), repository, owner)
+            .select(F.col("doc_id").alias("_row"), F.explode(F.filter("added", lambda s: s["kind"] == LIVE)).alias("s"))
+            .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("s.start", "s.end"))).alias("_live")))
+    until = lambda done, end: F.substr(text, done["upto"] + 1, end - done["upto"])
+
+    def mask(done: Column, s: Column) -> Column:
+        start, end = s["start"].cast("int"), s["end"].cast("int")
+        return (F.when(end > F.length(text), done)
+                .when(start < done["upto"], F.struct(done["t"].alias("t"), F.greatest(done["upto"], end).alias("upto")))
+                .otherwise(F.struct(F.concat(done["t"], until(done, start), F.lit("[SECRET]")).alias("t"), end.alias("upto"))))
+
+    masked = F.aggregate("_live", F.struct(F.lit("").alias("t"), F.lit(0).alias("upto")), mask,
+                         lambda done: F.concat(done["t"], until(done, F.length(text))))
+    return docs.join(live, key == F.col("_row"), "left").select(
         *[F.when(F.col("_live").isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns])
