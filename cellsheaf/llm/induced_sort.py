@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from typing import IO
 
 import numpy as np
 
@@ -57,6 +58,18 @@ class SymbolQueue:
             yield np.concatenate(parts)
 
 
+def backwards(file: IO[bytes], held: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of a file's entries from the last to the first, in parts, with the prefix that each shares with the one
+    before in this order; for the very first that is 0."""
+    end, common = file.tell() // ENTRY.itemsize, 0
+    while end:
+        start = max(0, end - held)
+        file.seek(start * ENTRY.itemsize)
+        own = np.frombuffer(file.read((end - start) * ENTRY.itemsize), ENTRY)
+        yield own["at"][::-1], np.append(np.int16(common), own["common"][:0:-1])
+        end, common = start, own["common"][0]
+
+
 def ordered_minima(text: np.ndarray, rising: np.ndarray, minima: np.ndarray, depth: int) -> np.ndarray:
     """The places of the local minima in the order of their suffixes, by ``depth`` symbols at least.
 
@@ -143,14 +156,16 @@ def sorted_suffixes(text: np.ndarray, most: int, held: int = HELD) -> Iterator[t
         for s, value in told:
             since[s] = value
 
-    down: list[list[np.ndarray]] = []
+    down: list[IO[bytes]] = []  # the entries of the first pass by symbol, on disk if they are many
     queue, since = SymbolQueue(held), np.full(SYMBOLS, -1, np.int16)
     for symbol in range(SYMBOLS):
-        down.append([])
-        last = None
-        while parts := list(queue.pop(symbol)):
-            for part in parts:
-                down[-1].append(part)
+        down.append(tempfile.SpooledTemporaryFile(held * ENTRY.itemsize // 16))
+        last, more = None, True
+        while more:
+            more = False
+            for part in queue.pop(symbol):
+                more = True
+                down[-1].write(part.tobytes())
                 induce(queue, part["at"], part["common"], since, symbol, True)
                 last = part["at"][-1:]
         lo, hi = borders[symbol], borders[symbol + 1]
@@ -160,20 +175,21 @@ def sorted_suffixes(text: np.ndarray, most: int, held: int = HELD) -> Iterator[t
             induce(queue, seeds[lo:hi], common, since, symbol, True)
     queue, since = SymbolQueue(held), np.full(SYMBOLS, -1, np.int16)
     for symbol in range(SYMBOLS - 1, -1, -1):
-        last = None
+        last, more = None, True
         if symbol == END:
             yield np.array([n - 1]), np.zeros(1, np.int16)
             break
-        while parts := list(queue.pop(symbol)):
-            for part in parts:
+        while more:
+            more = False
+            for part in queue.pop(symbol):
+                more = True
                 yield part["at"], part["common"]
                 induce(queue, part["at"], part["common"], since, symbol, False)
                 last = part["at"][-1:]
-        if down[symbol]:
-            own = np.concatenate(down[symbol])
-            at = own["at"][::-1]
-            common = np.append(np.int16(0), own["common"][:0:-1])
-            common[0] = shared_prefix(text, at[:1], last, most)[0] if last is not None else 0
+        for at, common in backwards(down[symbol], held):
+            if last is not None:
+                common[0] = shared_prefix(text, at[:1], last, most)[0]
+                last = None
             yield at, common
             induce(queue, at, common, since, symbol, False)
-        down[symbol] = []
+        down[symbol].close()

@@ -4,12 +4,17 @@ Every window of ``length`` bytes belongs to the smallest hash of the short strin
 the same anchor, so a window whose anchor no other document has is unique. All others are sent by their anchor to a
 shard that holds every equal window, where the suffixes are sorted by :mod:`cellsheaf.llm.induced_sort`. Neighbours in
 that order with a common prefix of ``length`` bytes are equal, and the smallest doc_id among them keeps the bytes.
+
+Shards stay small whatever the texts: their number follows the size of all texts, and the windows of an anchor that
+many documents have are sent one by one, by their own bytes. Where a window stands is kept in files of the task.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Iterator
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,14 @@ ANCHOR, RUN = 20, 64
 SCANNED = 4 << 20
 #: Bytes of an anchor that are compared within a shard; a chance match costs a needless comparison and no result.
 KEY = 5
+#: Bytes of all texts for each shard, at most.
+SHARD_BYTES = 4 << 20
+#: The windows of an anchor that more documents have are dealt by their own bytes.
+COMMON = 10_000
+#: Rows of a task's files that are looked at at once, and bytes that such a file holds in memory.
+ROWS, SPOOLED = 1 << 18, 16 << 20
+#: Windows that are dealt one by one at once.
+SINGLE = 1 << 17
 
 
 def runs_of(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,6 +112,36 @@ def number_of(keys: np.ndarray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def code_of(keys: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
+    """Numbers of ``KEY`` bytes and their shards as one number, so that all documents tell the same anchors apart."""
+    return keys.astype(np.uint64) << np.uint64(64 - 8 * KEY) | np.asarray(shard).astype(np.uint64)
+
+
+def content_of(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each start."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
+    out = np.zeros(len(starts), np.uint64)
+    for k in [*range(0, length - 8, 8), length - 8]:
+        out = (out ^ eight[starts + k]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+def rows_in(file: IO[bytes], kind: type, width: int) -> Iterator[np.ndarray]:
+    """The rows of a task's file, ``ROWS`` at once."""
+    file.seek(0)
+    while data := file.read(ROWS * width * np.dtype(kind).itemsize):
+        yield np.frombuffer(data, kind).reshape(-1, width)
+
+
+def tallied(keys: np.ndarray, least: np.ndarray, most: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different keys in order with the least, the greatest and the sum of their values."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.minimum.reduceat(least[order], first), np.maximum.reduceat(most[order], first), np.add.reduceat(times[order], first)
+
+
 def batch_of(names: str, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names.split())
 
@@ -110,8 +153,9 @@ def texts_in(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.frombuffer(b"".join(texts), np.uint8), np.append(0, ends[:-1]), ends
 
 
-def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each ``doc_id`` the anchors (``shared``, ``KEY`` bytes each) that another document has too."""
+def shared_anchors(docs: DataFrame, length: int, shards: int, tasks: int) -> DataFrame:
+    """For each ``doc_id`` the anchors (``shared``, ``KEY`` bytes each) that another document has too, and those of
+    them that more than ``COMMON`` documents have (``common``, see :func:`code_of`)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", SCANNED):
@@ -125,86 +169,119 @@ def shared_anchors(docs: DataFrame, length: int, shards: int) -> DataFrame:
             yield batch_of("shard data", shard, [packed(np.frombuffer(p, np.uint8).reshape(-1, 8 + KEY).T.tobytes()) for p in parts.to_pylist()])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, held = None, []
+        shard, held = None, None
         for b in batches:
             for s, data in zip(b.column("shard").to_pylist(), b.column("data").to_pylist()):
                 if s != shard:
-                    yield from flush(held)
-                    shard, held = s, []
-                held.append(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8 + KEY, -1).T)
-        yield from flush(held)
-
-    def flush(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if not held:
-            return
-        rows = np.concatenate(held)
-        anchors, ids = number_of(rows[:, 8:]), np.ascontiguousarray(rows[:, :8]).view("<i8").ravel()
-        order = np.argsort(anchors)
-        anchors, ids, rows = anchors[order], ids[order], rows[order]
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
-        several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
-        used = np.repeat(several, np.diff(np.append(first, len(ids))))
-        if used.any():
-            yield batch_of("doc_id shared", *grouped(ids[used], rows[used, 8:]))
+                    if held:
+                        yield from flush(shard, held)
+                    shard, held = s, tempfile.SpooledTemporaryFile(SPOOLED)
+                held.write(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8 + KEY, -1).T.tobytes())
+        if held:
+            yield from flush(shard, held)
+
+    def parts_of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return number_of(rows[:, 8:]), np.ascontiguousarray(rows[:, :8]).view("<i8").ravel()
+
+    def flush(shard: int, held: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        known, waiting = [], 0
+        for rows in rows_in(held, np.uint8, 8 + KEY):
+            anchors, ids = parts_of(rows)
+            order = np.argsort(anchors, kind="stable")  # the rows of a document stay together
+            anchors, ids = anchors[order], ids[order]
+            new = np.append(True, (anchors[1:] != anchors[:-1]) | (ids[1:] != ids[:-1]))
+            known.append((anchors[new], ids[new], ids[new], np.ones(new.sum(), np.int64)))
+            waiting += len(known[-1][0])
+            if waiting > max(4 * ROWS, 2 * len(known[0][0])):
+                known = [tallied(*map(np.concatenate, zip(*known)))]
+                waiting = len(known[0][0])
+        anchors_known, least, most, times = tallied(*map(np.concatenate, zip(*known)))
+        several = least < most
+        common = several & (times > COMMON)
+        for rows in rows_in(held, np.uint8, 8 + KEY):
+            anchors, ids = parts_of(rows)
+            at = np.searchsorted(anchors_known, anchors)
+            used = several[at]
+            if used.any():
+                own, shared = grouped(ids[used], rows[used, 8:])
+                yield batch_of("doc_id shared common", own, shared, pa.nulls(len(own), pa.binary()))
+            if common.any() and (used := common[at]).any():
+                own, codes = grouped(ids[used], code_of(anchors[used], shard))
+                yield batch_of("doc_id shared common", own, pa.nulls(len(own), pa.binary()), codes)
+        held.close()
 
     rows = docs.mapInArrow(collect, "shard int, data binary")
-    matched = rows.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(match, "doc_id bigint, shared binary")
-    return matched.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"))
+    matched = rows.repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(match, "doc_id bigint, shared binary, common binary")
+    return matched.groupBy("doc_id").agg(F.collect_list("shared").alias("shared"), F.collect_list("common").alias("common"))
 
 
-def repeated_spans(docs: DataFrame, length: int, shards: int) -> DataFrame:
-    """For each ``doc_id`` the ``spans`` (pairs of 8-byte start and end) that an earlier document has. ``docs``: with ``shared``."""
+def repeated_spans(docs: DataFrame, length: int, shards: int, tasks: int) -> DataFrame:
+    """For each ``doc_id`` the ``spans`` (pairs of 8-byte start and end) that an earlier document has. ``docs``: with
+    ``shared`` and ``common``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", SCANNED // 2):
             data, begins, ends = texts_in(b)
             starts, counts, anchors = runs_of(data, ends, length)
             doc = np.searchsorted(ends, starts, "right")
-            keys, keep = number_of(key_of(anchors)), np.zeros(len(starts), bool)
+            keys, keep, single = number_of(key_of(anchors)), np.zeros(len(starts), bool), np.zeros(len(starts), bool)
+            shard = (anchors % np.uint64(shards)).astype(np.int32)
             edges = np.searchsorted(doc, np.arange(b.num_rows + 1))
-            for lo, hi, shared in zip(edges, edges[1:], b.column("shared").to_pylist()):
+            for lo, hi, shared, common in zip(edges, edges[1:], b.column("shared").to_pylist(), b.column("common").to_pylist()):
                 keep[lo:hi] = np.isin(keys[lo:hi], number_of(np.frombuffer(b"".join(shared), np.uint8).reshape(-1, KEY)))
-            starts, counts, anchors, doc = starts[keep], counts[keep], anchors[keep], doc[keep]
-            rows = np.stack([b.column("doc_id").to_numpy()[doc], starts - begins[doc], counts, starts], axis=1)
-            shard, parts = grouped((anchors % np.uint64(shards)).astype(np.int32), rows)
-            out = []
-            for part in parts.to_pylist():
-                own = np.frombuffer(part, np.int64).reshape(-1, 4)
-                text = b"".join([data[s:s + n + length - 1].tobytes() for s, n in zip(own[:, 3].tolist(), own[:, 2].tolist())])
-                out.append(len(own).to_bytes(8, "little") + packed(np.ascontiguousarray(own[:, :3].T).view(np.uint8).reshape(-1, 8).T.tobytes() + text))
-            yield batch_of("shard data", shard, pa.array(out, pa.binary()))
+                if common:
+                    single[lo:hi] = np.isin(code_of(keys[lo:hi], shard[lo:hi]), np.frombuffer(b"".join(common), np.uint64))
+            ids, whole = b.column("doc_id").to_numpy(), keep & ~single
+            yield dealt(data, shard[whole], ids[doc[whole]], (starts - begins[doc])[whole], counts[whole], starts[whole])
+            runs = np.flatnonzero(single)
+            for some in np.split(runs, range(SINGLE // RUN, len(runs), SINGLE // RUN)) if len(runs) else []:
+                n = counts[some]
+                at = np.repeat(starts[some], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                own = np.repeat(doc[some], n)
+                to = (content_of(data, at, length) % np.uint64(shards)).astype(np.int32)
+                yield dealt(data, to, ids[own], at - begins[own], np.ones(len(at), np.int64), at)
+
+    def dealt(data: np.ndarray, shard: np.ndarray, ids: np.ndarray, places: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+        """The runs by shard: their number, then packed their documents, places and sizes, and their texts."""
+        shard, parts = grouped(shard, np.stack([ids, places, counts, starts], axis=1))
+        out = []
+        for part in parts.to_pylist():
+            own = np.frombuffer(part, np.int64).reshape(-1, 4)
+            text = b"".join([data[s:s + n + length - 1].tobytes() for s, n in zip(own[:, 3].tolist(), own[:, 2].tolist())])
+            out.append(len(own).to_bytes(8, "little") + packed(np.ascontiguousarray(own[:, :3].T).view(np.uint8).reshape(-1, 8).T.tobytes() + text))
+        return batch_of("shard data", shard, pa.array(out, pa.binary()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, runs = None, {}
+        shard, runs, held = None, {}, None
         for b in batches:
             for s, data in zip(b.column("shard").to_pylist(), b.column("data").to_pylist()):
                 if s != shard:
-                    yield from sort_runs(runs)
-                    shard, runs = s, {}
+                    if runs:
+                        yield from sort_runs(list(runs), held)
+                    shard, runs, held = s, {}, tempfile.SpooledTemporaryFile(SPOOLED)
                 n, data = int.from_bytes(data[:8], "little"), zstandard.decompress(data[8:])
-                ids, starts, counts = np.ascontiguousarray(np.frombuffer(data, np.uint8, 24 * n).reshape(8, -1).T).view(np.int64).reshape(3, -1).tolist()
-                at = 24 * n
-                for doc, start, count in zip(ids, starts, counts):
+                ids, starts, counts = np.ascontiguousarray(np.frombuffer(data, np.uint8, 24 * n).reshape(8, -1).T).view(np.int64).reshape(3, -1)
+                at, numbers = 24 * n, []
+                for count in counts.tolist():
                     text = data[at:at + count + length - 1]
                     at += len(text)
-                    runs.setdefault(text, []).append((doc, start))
-        yield from sort_runs(runs)
-
-    def sort_runs(runs: dict[bytes, list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
-        """Sorts the suffixes of the different runs and tells which windows an earlier document has."""
-        if not runs:
-            return
-        texts, places = list(runs), list(runs.values())
+                    numbers.append(runs.setdefault(text, len(runs)))
+                held.write(np.stack([np.array(numbers, np.int64), ids, starts], axis=1).tobytes())
+        if runs:
+            yield from sort_runs(list(runs), held)
+
+    def sort_runs(texts: list[bytes], held: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        """Sorts the suffixes of the different runs and tells which windows an earlier document has. ``held``: number
+        of the run, document and place of each."""
         sizes = np.array([len(t) for t in texts])
         begins = np.append(0, np.cumsum(sizes + 1)[:-1])
         text = np.empty(int(sizes.sum()) + len(sizes) + 1, np.uint16)
         text[:-1] = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
         text += FIRST_BYTE
         text[begins + sizes], text[-1] = GAP, END
-        times = np.array([len(p) for p in places])
-        ids, starts = np.array([x for p in places for x in p], np.int64).T
-        first = np.cumsum(times) - times
-        earliest = np.minimum.reduceat(ids, first)
+        earliest = np.full(len(texts), np.iinfo(np.int64).max)
+        for rows in rows_in(held, np.int64, 3):
+            np.minimum.at(earliest, rows[:, 0], rows[:, 1])
         window = np.full(len(text), -1, np.int32)  # the run that a window lies in
         for_run = np.repeat(np.arange(len(texts), dtype=np.int32), sizes - length + 1)
         offset = np.arange(len(for_run)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
@@ -237,21 +314,23 @@ def repeated_spans(docs: DataFrame, length: int, shards: int) -> DataFrame:
         least = owner[begins[for_run] + offset]
         run_first = np.cumsum(sizes - length + 1) - (sizes - length + 1)
         low, high = np.minimum.reduceat(least, run_first), np.maximum.reduceat(least, run_first)
-        run = np.repeat(np.arange(len(texts)), times)
-        whole = ids > high[run]
-        part = np.flatnonzero(~whole & (ids > low[run]))
-        counts = (sizes - length + 1)[run]
-        n = counts[part]
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        late = least[np.repeat(run_first[run[part]], n) + step] < np.repeat(ids[part], n)
-        begin = np.concatenate([starts[whole], (np.repeat(starts[part], n) + step)[late]])
-        end = np.concatenate([starts[whole] + counts[whole], (np.repeat(starts[part], n) + step)[late] + 1]) + length - 1
-        docs_ = np.concatenate([ids[whole], np.repeat(ids[part], n)[late]])
-        if len(docs_):
-            yield batch_of("doc_id spans", *grouped(docs_, np.stack([begin, end], axis=1)))
-
-    rows = docs.where("shared is not null").select("doc_id", "text", "shared").mapInArrow(cut, "shard int, data binary")
-    return (rows.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(judge, "doc_id bigint, spans binary")
+        for rows in rows_in(held, np.int64, 3):
+            run, ids, starts = rows.T
+            whole = ids > high[run]
+            part = np.flatnonzero(~whole & (ids > low[run]))
+            counts = (sizes - length + 1)[run]
+            n = counts[part]
+            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            late = least[np.repeat(run_first[run[part]], n) + step] < np.repeat(ids[part], n)
+            begin = np.concatenate([starts[whole], (np.repeat(starts[part], n) + step)[late]])
+            end = np.concatenate([starts[whole] + counts[whole], (np.repeat(starts[part], n) + step)[late] + 1]) + length - 1
+            docs_ = np.concatenate([ids[whole], np.repeat(ids[part], n)[late]])
+            if len(docs_):
+                yield batch_of("doc_id spans", *grouped(docs_, np.stack([begin, end], axis=1)))
+        held.close()
+
+    rows = docs.where("shared is not null").select("doc_id", "text", "shared", "common").mapInArrow(cut, "shard int, data binary")
+    return (rows.repartition(tasks, "shard").sortWithinPartitions("shard").mapInArrow(judge, "doc_id bigint, spans binary")
             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
 
 
@@ -286,13 +365,15 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 def with_spans(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with packed texts and the column ``spans``; see :func:`repeated_spans`."""
     spark = docs.sparkSession
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    anchors = shared_anchors(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text")), length, shards)
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    shards = min(max(tasks, -(-size // SHARD_BYTES)), (1 << 64 - 8 * KEY) - 1)
+    anchors = shared_anchors(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text")), length, shards, tasks)
     joined = cut_lineage(pack_texts(docs).join(anchors, "doc_id", "left"))
-    spans = repeated_spans(joined.select("doc_id", "text", "shared"), length, shards)
+    spans = repeated_spans(joined.select("doc_id", "text", "shared", "common"), length, shards, tasks)
     # a text that shares no anchor is done
-    alone = joined.where("shared is null").drop("shared").withColumn("spans", F.lit(None).cast("array<binary>"))
-    return alone.unionByName(joined.where("shared is not null").drop("shared").join(spans, "doc_id", "left"))
+    alone = joined.where("shared is null").drop("shared", "common").withColumn("spans", F.lit(None).cast("array<binary>"))
+    return alone.unionByName(joined.where("shared is not null").drop("shared", "common").join(spans, "doc_id", "left"))
 
 
 def repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:

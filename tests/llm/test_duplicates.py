@@ -48,7 +48,9 @@ def test_suffixes_are_in_order_with_their_common_prefixes(held):
             assert a[:n] == b[:n] and a[n:n + 1] != b[n:n + 1] or n == min(50, len(a), len(b))
 
 
-def test_repeated_bytes_match_a_window_by_window_count(docs_of):
+@pytest.mark.parametrize("common", [10_000, 1])
+def test_repeated_bytes_match_a_window_by_window_count(docs_of, monkeypatch, common):
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
     passage = "This passage stands in more than one document, word for word, é included."
     texts = [None, "", "a" * 49, "a" * 50, "a" * 400, f"x {passage} y", f"{passage}{passage}", "ab" * 80, "ba" * 60, f"z{passage[5:]}", "é" * 40, passage]
     first = {}
@@ -68,6 +70,23 @@ def test_repeated_bytes_match_a_window_by_window_count(docs_of):
         assert kept[i] == (None if text is None else rest.decode("utf-8", "ignore"))
 
 
+def test_a_phrase_of_most_documents_does_not_fill_one_shard(docs_of, monkeypatch):
+    sort = induced_sort.sorted_suffixes
+
+    def small_only(text, most):
+        assert len(text) < 5000
+        return sort(text, most)
+
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", small_only)
+    monkeypatch.setattr(suffix_dedup, "COMMON", 50, raising=False)
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 64, raising=False)
+    rng = np.random.default_rng(6)
+    other = lambda: "".join(rng.choice(list("abcdefghijklmnop"), 60))
+    texts = [f"{other()} a phrase that stands in every document {other()}" for _ in range(400)]
+    got = {r["doc_id"]: r["n_removed"] for r in suffix_dedup.repeated_bytes(docs_of(*texts, texts[7][30:-30])).collect()}
+    assert {i: n for i, n in got.items() if n} == {401: len(texts[7]) - 60}
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v]) for i, v in rows], "vec_id bigint, embedding array<float>")
 
