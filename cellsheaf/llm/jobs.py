@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsheaf.llm import bpe, importance, kdtree, lattice, packing, secret_scan, simhash, suffix_dedup, toxicity, warc
+from cellsheaf.llm import bpe, importance, kdtree, lattice, license_scan, packing, secret_scan, simhash, suffix_dedup, toxicity, warc
 from cellsheaf.llm.common import read_table, tokenizer_file
 
 WORD_VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
 #: A source owns what it publishes; its texts in one language are a repository of its own.
 OWNER, REPOSITORY = "source", ("source", "lang")
+#: Phrases that are counted wherever they stand, with the licence that each one names.
+LICENCE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +73,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: three-word shingles, two bits."""
     return simhash.near_duplicates(read_table(spark, root, "documents"), shingle=3, radius=2)
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names, quotes or carries a notice of."""
+    return license_scan.licence_report(read_table(spark, root, "documents"), LICENCE_PHRASES)
