@@ -211,23 +211,22 @@ def check_factors(parsed: DataFrame, sheet: DataFrame) -> DataFrame:
 # --- verdict ------------------------------------------------------------------------------------------------
 
 
+def all_runs_not_ok(runs: DataFrame) -> DataFrame:
+    """(experiment, species) whose rows have quality values, all of them ``not ok``."""
+    return (runs.groupBy("experiment", "species").agg(F.bool_and(F.col("quality") == "not ok").alias("none_ok"))
+            .filter("none_ok").select("experiment", "species"))
+
+
 def _sheet_parts(sheet: DataFrame, runs: DataFrame) -> list[DataFrame]:
+    droplet_severity = F.when(F.col("rule") == "no_cdna_size", "error").otherwise("warning")
     return [
         _violations(check_columns(runs), "missing_column", "error", detail="missing"),
         _violations(check_header_kinds(sheet), "header_kind", "error", detail="name"),
-        _violations(check_protocol_mix(runs).filter(F.col("rule") == "droplet_mixed"), "droplet_mixed", "error",
-                    species="species"),
-        _violations(check_protocol_mix(runs).filter(F.col("rule") != "droplet_mixed"), F.col("rule"), "warning",
-                    species="species"),
-        _violations(check_pairs(runs).withColumn("row_no", F.explode("rows")), "pairs", "error",
-                    species="species", row_no="row_no", detail="run"),
-        _violations(check_quality(runs).filter("all_not_ok"), "all_not_ok", "error", species="species",
-                    protocol="protocol"),
+        _violations(check_protocol_mix(runs), F.col("rule"), F.col("severity"), species="species"),
+        _violations(check_pairs(runs), "pairs", "error", species="species", row_no=F.array_min("rows"), detail="run"),
+        _violations(all_runs_not_ok(runs), "all_not_ok", "error", species="species"),
         _violations(check_spikes_and_techreps(runs), F.col("rule"), "error", species="species", protocol="protocol"),
-        _violations(check_droplet_reads(runs).filter(F.col("rule") == "no_cdna_size"), "no_cdna_size", "error",
-                    species="species"),
-        _violations(check_droplet_reads(runs).filter(F.col("rule") != "no_cdna_size"), F.col("rule"), "warning",
-                    species="species"),
+        _violations(check_droplet_reads(runs), F.col("rule"), droplet_severity, species="species"),
         _violations(check_file_fields(runs), "file_field", "warning", row_no="row_no", detail="field"),
     ]
 
@@ -257,27 +256,25 @@ def sheet_violations(sheet: DataFrame, runs: DataFrame) -> DataFrame:
 def violations(sheet: DataFrame, runs: DataFrame, idf_entries: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every finding of every rule as ``(experiment, species, protocol, rule, severity, row_no, detail)``.
 
-    The rules that reject a study carry severity ``error``; the other findings
-    are reported as warnings.
+    A finding is one row, and one of severity ``error`` rejects its study. Checks that grade their findings keep their
+    grades; unfilled file fields, factors on one side only and doubtful read files are warnings.
     """
-    parts = _sheet_parts(sheet, runs)
     idf_keys = check_idf_keys(idf_entries, parsed)
-    parts.append(_violations(idf_keys.filter(F.col("rule") == "missing"), "missing_key", "error", detail="key"))
-    parts.append(_violations(idf_keys.filter(F.col("rule") != "missing"), F.col("rule"), "warning", detail="key"))
-    idf_values = check_idf_values(parsed, runs)
-    parts.append(_violations(idf_values.filter(F.col("rule") == "expected_clusters"), "expected_clusters", "error"))
-    parts.append(_violations(idf_values.filter(F.col("rule") != "expected_clusters"), F.col("rule"), "warning"))
-    parts.append(_violations(check_factors(parsed, sheet), F.concat(F.lit("factor_"), F.col("side")), "warning",
-                             detail="name"))
-    return _union(parts)
+    key_rule = F.when(F.col("rule") == "missing", "missing_key").otherwise(F.col("rule"))
+    return _union([
+        *_sheet_parts(sheet, runs),
+        _violations(idf_keys, key_rule, F.col("severity"), detail="key"),
+        _violations(check_idf_values(parsed, runs), F.col("rule"), F.col("severity")),
+        _violations(check_factors(parsed, sheet), F.concat(F.lit("factor_"), F.col("side")), "warning", detail="name"),
+    ])
 
 
 def verdicts(studies: DataFrame, found: DataFrame) -> DataFrame:
-    """(experiment, accepted, n_errors): n_errors counts distinct (rule, row) errors."""
-    errors = (found.filter(F.col("severity") == "error")
-              .groupBy("experiment")
-              .agg(F.count_distinct(F.struct("rule", "row_no")).alias("n_errors")))
-    return (studies.join(errors, "experiment", "left")
-            .select("experiment", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"))
-            .withColumn("accepted", F.col("n_errors") == 0)
-            .select("experiment", "accepted", "n_errors"))
+    """``accepted`` and ``n_errors`` for each row of ``studies``, whose columns are keys of ``found``.
+
+    Every finding of severity ``error`` counts as one.
+    """
+    keys = studies.columns
+    errors = found.groupBy(*keys).agg(F.count_if(F.col("severity") == "error").alias("n_errors"))
+    return (studies.join(errors, keys, "left").withColumn("n_errors", F.coalesce("n_errors", F.lit(0)))
+            .select(*keys, (F.col("n_errors") == 0).alias("accepted"), "n_errors"))

@@ -55,7 +55,8 @@ class Corpus:
 
     @cached_property
     def violations(self) -> DataFrame:
-        return checks.violations(self.sheet, self.runs, self.idf_entries, self.idf)
+        """Findings of every rule; the verdicts and the written table both read them."""
+        return checks.violations(self.sheet, self.runs, self.idf_entries, self.idf).persist()
 
     @cached_property
     def studies(self) -> DataFrame:

@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cellsheaf.streaming import sheet_updates as SU
 
 
-def ingest_sheet_updates_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
-    """Stream the corpus's sheet cells through the idempotent snapshot store; the current snapshot per study."""
+def _ingested(spark: SparkSession, root: str, workdir: str | None, table: str) -> DataFrame:
     workdir = workdir or SU.new_workdir(spark)
     SU.run_stream(spark, root, workdir, "sheet_entries*.parquet")
-    return SU.current(spark, workdir, "snapshot")
+    return SU.current(spark, workdir, table)
+
+
+def ingest_sheet_updates_stream(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Stream the corpus's sheet cells through the state of their studies; the current snapshot per study."""
+    return _ingested(spark, root, workdir, "snapshot")
 
 
 def sheet_revision_verdicts(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Sheet-rule verdict of every revision that arrived on the stream."""
-    workdir = workdir or SU.new_workdir(spark)
-    store = SU.run_stream(spark, root, workdir, "sheet_entries*.parquet")
-    return SU.revision_verdicts(SU.stored_cells(spark, store))
+    return _ingested(spark, root, workdir, "verdicts").select("experiment", "revision", "n_errors", "accepted")

@@ -1,109 +1,95 @@
 """Streaming ingest of arriving sample-sheet revisions.
 
-Sheet cells arrive as a stream (a folder of Parquet files).  Each
-micro-batch is written, deduplicated on ``entry_key``, into a store folder
-keyed by batch id, overwriting that batch's folder only, so replaying a batch
-after a restart writes the same rows again instead of adding them twice.  The
-stream's offsets live in its checkpoint folder.  Each
-micro-batch then rewrites the snapshot, rule violations and change classes of
-the studies that it touches: the highest revision seen wins, so a late older
-revision never replaces a newer one.
+Sheet cells arrive as a stream (a folder of Parquet files). What has been seen of each study is keyed state in Spark's
+state store (:mod:`cellsheaf.streaming.study_state`), so a micro-batch reads no earlier cells. The revisions that a
+micro-batch changes are validated and compared with the ones before them, and the results go to tables with one folder
+for each micro-batch, which a replay after a restart overwrites. Offsets and state lie in the stream's checkpoint.
+
+The highest revision counts: a late older one never replaces it.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.operators import changes as CH, checks
 from cellsheaf.operators.fields import normalise_runs, sheet_rows
-from cellsheaf.session import checkpoint_dir
+from cellsheaf.session import checkpoint_dir, delete_folder
 from cellsheaf.sources.sheets import with_names
+from cellsheaf.streaming import study_state as ST
+
+#: Keyed state with several values to a key needs this store.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+#: Tables of the stream, and the key of which the last micro-batch's rows count.
+TABLES = {"snapshot": ["experiment"], "verdicts": ["experiment", "revision"], "revision_changes": ["experiment", "revision"],
+          "violations": ["experiment", "revision"]}
 
 
-def _write_batch(workdir: str):
-    """Stores a micro-batch, then the snapshot, violations and change classes of the studies that it touches."""
+def _write_batch(workdir: str) -> Callable[[DataFrame, int], None]:
+    """Writes the results of the revisions that a micro-batch changes."""
     def write(batch: DataFrame, batch_id: int) -> None:
         def put(df: DataFrame, name: str) -> None:
             df.write.mode("overwrite").parquet(os.path.join(workdir, name, f"batch={batch_id}"))
 
         spark = batch.sparkSession
-        put(batch.dropDuplicates(["entry_key"]), "store")
-        store = os.path.join(workdir, "store")
-        touched = spark.read.parquet(store).where(F.col("batch") == batch_id).select("experiment").distinct()
-        cells = stored_cells(spark, store).join(touched, "experiment", "left_semi")
-        put(snapshot(cells), "snapshot")
-        named, runs = _revisions(cells)
-        put(checks.sheet_violations(named, runs), "violations")
-        put(CH.revision_changes(CH.unit_views(CH.view_lines(runs, named))), "revision_changes")
+        # several tables follow from the batch, and computing it twice would update the state twice
+        sent = os.path.join(workdir, f"sent-{uuid.uuid4().hex}")
+        batch.write.parquet(sent)
+        rows = spark.read.parquet(sent).withColumn("modified_at", F.timestamp_micros("modified_us"))
+        put(rows.filter("part is null").select("experiment", F.col("revision").alias("current_revision"), "modified_at", "n_rows",
+                                               "n_columns", "revisions_seen"), "snapshot")
+        cells = rows.filter("part is not null")
+        # every rule reads these two
+        named = with_names(cells).persist()
+        runs = normalise_runs(sheet_rows(named).withColumn("raw_run", F.col("run"))).persist()
+        changed = cells.filter(F.col("part") == ST.CHANGED).select("experiment", "revision").distinct()
+        keys = ["experiment", "revision"]
+        found = checks.sheet_violations(named, runs).join(changed, keys, "left_semi").persist()
+        put(found, "violations")
+        put(checks.verdicts(changed, found), "verdicts")
+        compared = cells.filter(F.col("part") != ST.BEFORE).select(*keys).distinct()
+        put(CH.revision_changes(CH.unit_views(CH.view_lines(runs, named))).join(compared, keys, "left_semi"), "revision_changes")
+        for table in (named, runs, found):
+            table.unpersist()
+        delete_folder(spark, sent)
     return write
 
 
 def current(spark: SparkSession, workdir: str, name: str) -> DataFrame:
-    """The table ``snapshot``, ``violations`` or ``revision_changes`` as it stands: each study's rows come from the
-    last micro-batch that touched it."""
+    """One of ``TABLES`` as it stands: each key's rows come from the last micro-batch that wrote it."""
+    keys = TABLES[name]
     rows = spark.read.parquet(os.path.join(workdir, name))
-    last = (spark.read.parquet(os.path.join(workdir, "snapshot")).groupBy("experiment").agg(F.max("batch").alias("batch")))
-    return rows.join(last, ["experiment", "batch"], "left_semi").drop("batch")
+    # a revision that has been mended has a verdict and no violations
+    written = spark.read.parquet(os.path.join(workdir, "verdicts")) if name == "violations" else rows
+    return rows.join(written.groupBy(*keys).agg(F.max("batch").alias("batch")), [*keys, "batch"], "left_semi").drop("batch")
 
 
 def run_stream(spark: SparkSession, source_dir: str, workdir: str, name_glob: str = "*.parquet",
-               max_files_per_trigger: int = 1) -> str:
-    """Ingest every file, or folder of files, of ``source_dir`` that matches ``name_glob``; returns the store folder.
+               max_files_per_trigger: int = 1) -> None:
+    """Ingest every file, or folder of files, of ``source_dir`` that matches ``name_glob``.
 
-    ``workdir`` holds the stream checkpoint and the store; running again with
-    the same ``workdir`` resumes from the checkpoint and processes only new
-    files.
+    ``workdir`` holds the stream's checkpoint and its tables; running again with the same ``workdir`` resumes from the
+    checkpoint and processes only new files.
     """
     source = os.path.join(source_dir, name_glob)
     schema = spark.read.parquet(source).schema
-    store = os.path.join(workdir, "store")
-    query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-             .parquet(source)
-             .writeStream.foreachBatch(_write_batch(workdir))
-             .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return store
-
-
-def stored_cells(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop("batch").dropDuplicates(["entry_key"])
-
-
-def snapshot(cells: DataFrame) -> DataFrame:
-    """Per experiment: the highest revision seen, its file time, rows, columns and revisions seen."""
-    per_rev = (cells.groupBy("experiment", "revision")
-               .agg(F.max("modified_at").alias("modified_at"), F.count_distinct("row_no").alias("n_rows"),
-                    F.count_distinct("col_no").alias("n_columns")))
-    return (per_rev.groupBy("experiment")
-            .agg(F.max_by(F.struct("revision", "modified_at", "n_rows", "n_columns"), "revision").alias("s"),
-                 F.count("*").alias("revisions_seen"))
-            .select("experiment", F.col("s.revision").alias("current_revision"),
-                    F.col("s.modified_at").alias("modified_at"), F.col("s.n_rows").cast("bigint").alias("n_rows"),
-                    F.col("s.n_columns").cast("bigint").alias("n_columns"),
-                    F.col("revisions_seen").cast("bigint").alias("revisions_seen")))
-
-
-def _revisions(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Named cells and normalised rows of every stored revision."""
-    named = with_names(cells.select("experiment", "revision", "modified_at", "row_no", "col_no", "header", "value"))
-    return named, normalise_runs(sheet_rows(named).withColumn("raw_run", F.col("run")))
-
-
-def revision_verdicts(cells: DataFrame) -> DataFrame:
-    """Sheet-rule verdict for every stored revision (description rules need the descriptions)."""
-    named, runs = _revisions(cells)
-    found = checks.sheet_violations(named, runs)
-    errors = (found.filter(F.col("severity") == "error")
-              .groupBy("experiment", "revision").agg(F.count_distinct(F.struct("rule", "row_no")).alias("n_errors")))
-    revs = cells.select("experiment", "revision").distinct()
-    return (revs.join(errors, ["experiment", "revision"], "left")
-            .select("experiment", "revision", F.coalesce("n_errors", F.lit(0)).cast("bigint").alias("n_errors"))
-            .withColumn("accepted", F.col("n_errors") == 0))
+    session = spark.newSession()
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
+    cells = (session.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+             .select("experiment", "revision", "entry_key", F.unix_micros(F.col("modified_at").cast("timestamp")).alias("modified_us"), "row_no",
+                     "col_no", "header", "value"))
+    (cells.groupBy("experiment").transformWithStateInPandas(ST.StudyRevisions(), ST.OUTPUT, "Update", "None")
+     .writeStream.outputMode("update").foreachBatch(_write_batch(workdir))
+     .option("checkpointLocation", os.path.join(workdir, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def new_workdir(spark: SparkSession) -> str:

@@ -36,8 +36,9 @@ def test_stream_reads_a_folder_of_parts_and_records_each_revision(spark, tmp_pat
     cells.repartition(3, "entry_key").write.parquet(str(tmp_path / "sheet_entries.parquet"))
     work = str(tmp_path / "work")
     for _ in range(2):  # the second run finds nothing new
-        got = stream_jobs.ingest_sheet_updates_stream(spark, str(tmp_path), work)
-        assert sorted(got.collect()) == sorted(SU.snapshot(cells).select(*got.columns).collect())
+        got = rows_of(stream_jobs.ingest_sheet_updates_stream(spark, str(tmp_path), work), "experiment", "current_revision", "n_rows", "n_columns",
+                      "revisions_seen")
+        assert got == [("E-1", 2, 1, 5, 2), ("E-2", 2, 1, 5, 2), ("E-3", 2, 1, 5, 2), ("E-4", 1, 1, 5, 1)]
     changes = rows_of(SU.current(spark, work, "revision_changes"), "experiment", "revision", "change_class")
     first, second = changes[::2], changes[1::2]
     assert {c for _, _, c in first} == {"changed_for_quantification"}

@@ -1,27 +1,68 @@
+"""Sheet revisions on the stream: late and split revisions, restarts, and what a micro-batch needs of earlier ones."""
+
 import os
-import tempfile
 
-from cellsheaf.streaming import sheet_updates as SU
+from pyspark.sql import functions as F
+
+from cellsheaf.streaming import sheet_updates as SU, study_state
 
 from helpers import rows_of, sheet
 
+COLUMNS = ("experiment", "current_revision", "n_rows", "n_columns", "revisions_seen")
+HEADERS = ["Source Name", "Comment[ENA_RUN]", "Characteristics[organism]", "Comment[library construction]"]
+
+
+def arrive(cells, folder, name):
+    os.makedirs(folder, exist_ok=True)
+    cells.toPandas().to_parquet(os.path.join(folder, name), coerce_timestamps="us", allow_truncated_timestamps=True)
+
+
+def snapshot(spark, work):
+    return rows_of(SU.current(spark, work, "snapshot"), *COLUMNS)
+
 
-def test_restart_and_late_revision(spark):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    work = tempfile.mkdtemp(prefix="stream-work-")
+def test_restart_and_late_revision(spark, tmp_path):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
     new = sheet(spark, {("E-1", 2): (["Source Name", "Comment[RUN]"], [["a", "r1"], ["b", "r2"]])})
     old = sheet(spark, {("E-1", 1): (["Source Name"], [["a"]])}, start_key=100)
-    new.toPandas().to_parquet(os.path.join(src, "part-1.parquet"), coerce_timestamps="us", allow_truncated_timestamps=True)
-    store = SU.run_stream(spark, src, work, "part-*")
-    first = rows_of(SU.snapshot(SU.stored_cells(spark, store)), "experiment", "current_revision", "n_rows",
-                    "n_columns", "revisions_seen")
-    assert first == [("E-1", 2, 2, 2, 1)]
+    arrive(new, src, "part-1.parquet")
+    SU.run_stream(spark, src, work, "part-*")
+    assert snapshot(spark, work) == [("E-1", 2, 2, 2, 1)]
     # the older revision arrives late, together with a replay of the first file's rows
-    old.unionByName(new).toPandas().to_parquet(os.path.join(src, "part-2.parquet"), coerce_timestamps="us", allow_truncated_timestamps=True)
+    arrive(old.unionByName(new), src, "part-2.parquet")
     SU.run_stream(spark, src, work, "part-*")
-    again = rows_of(SU.snapshot(SU.stored_cells(spark, store)), "experiment", "current_revision", "n_rows",
-                    "n_columns", "revisions_seen")
-    assert again == [("E-1", 2, 2, 2, 2)]
+    assert snapshot(spark, work) == [("E-1", 2, 2, 2, 2)]
+    # the late revision is the first one now, and the newer one is compared with it
+    changes = rows_of(SU.current(spark, work, "revision_changes"), "revision", "change_class")
+    assert [r for r, _ in changes] == [1, 2]
     # a restart with nothing new changes nothing
     SU.run_stream(spark, src, work, "part-*")
-    assert rows_of(SU.snapshot(SU.stored_cells(spark, store)), "current_revision", "revisions_seen") == [(2, 2)]
+    assert snapshot(spark, work) == [("E-1", 2, 2, 2, 2)]
+
+
+def test_a_revision_in_pieces_is_judged_whole_without_earlier_files(spark, tmp_path, monkeypatch):
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    rows = [[f"s{i}", f"ERR{i}", "Homo sapiens", "smart-seq2"] for i in range(600)]
+    cells = sheet(spark, {("E-1", 1): (HEADERS, rows), ("E-2", 1): (HEADERS, rows[:2])})
+    arrive(cells.where("row_no % 2 = 0 and col_no < 4"), src, "part-1.parquet")
+    SU.run_stream(spark, src, work, "part-*")
+    before = {(e, r): n for e, r, n in rows_of(SU.current(spark, work, "verdicts"), "experiment", "revision", "n_errors")}
+    assert snapshot(spark, work) == [("E-1", 1, 300, 3, 1), ("E-2", 1, 1, 3, 1)]
+    # only the state remembers the first file
+    os.rename(os.path.join(src, "part-1.parquet"), str(tmp_path / "gone.parquet"))
+    for table in SU.TABLES:
+        os.rename(os.path.join(work, table), str(tmp_path / table))
+    arrive(cells.where("experiment = 'E-1' and not (row_no % 2 = 0 and col_no < 4)"), src, "part-2.parquet")
+    SU.run_stream(spark, src, work, "part-*")
+    assert snapshot(spark, work) == [("E-1", 1, 600, 4, 1)]
+    after = rows_of(SU.current(spark, work, "verdicts"), "experiment", "revision", "n_errors")
+    whole = tmp_path / "whole"
+    arrive(cells.where("experiment = 'E-1'"), str(whole / "src"), "part-1.parquet")
+    SU.run_stream(spark, str(whole / "src"), str(whole / "work"), "part-*")
+    assert after == rows_of(SU.current(spark, str(whole / "work"), "verdicts"), "experiment", "revision", "n_errors")
+    assert after[0][2] != before[("E-1", 1)]
+
+
+def test_blocks_keep_cells_as_they_are(spark):
+    cells = sheet(spark, {("E-1", 1): (["é", ""], [["a", ""], ["ü\t", "x"]])}).withColumn("modified_us", F.unix_micros("modified_at")).toPandas()
+    assert study_state.unpacked(study_state.packed(cells)).values.tolist() == cells[study_state.CELL].values.tolist()
