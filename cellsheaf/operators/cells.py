@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellsheaf.functions.indexing import positional_index
 from cellsheaf.functions.rules import CELL_TYPE_FIELDS
-from cellsheaf.functions.text import fold_punctuation, run_name, single_spaced_lower
+from cellsheaf.functions.text import fold_punctuation, header_name, run_name, single_spaced_lower
 
 ES = ["experiment", "species"]
 LABEL_NAMES = [("cell_type", "cell type"), ("inferred_cell_type", "inferred cell type")]
@@ -83,19 +83,39 @@ def first_row_attributes(sheet: DataFrame, runs: DataFrame) -> DataFrame:
             .agg(F.min_by("value", "col_no").alias("value"), F.min("col_no").alias("col_no")))
 
 
-def unit_cells(cells: DataFrame, runs: DataFrame, attributes: DataFrame, idf: DataFrame) -> DataFrame:
-    """The cells of each unit (experiment, species, protocol) with their library's batch.
+def unit_libraries(runs: DataFrame, units: DataFrame) -> DataFrame:
+    """(experiment, species, protocol, library, key, row_no): each unit's libraries with their first sheet row.
 
-    A cell belongs to the units whose sheet rows name its library. The batch is the attribute that the study's
-    description calls its batch effect; null where it names none.
+    Technical replicates share a library named by their group where ``units`` says that the unit has them; every other
+    run is a library of its own. Libraries whose names differ in punctuation only (``key``) count as one.
+    """
+    unit = [*ES, "protocol"]
+    replicated = units.filter("has_techreps").select(*[F.col(c).alias(f"u_{c}") for c in unit])
+    same_unit = [F.col(c).eqNullSafe(F.col(f"u_{c}")) for c in unit]
+    group = F.trim("technical_replicate_group")
+    grouped = F.col("u_experiment").isNotNull() & ~F.lower(group).isin("", "na", "not applicable")
+    return (runs.join(replicated, same_unit, "left")
+            .select(*unit, "row_no", F.when(grouped, F.translate(group, "#", "_")).otherwise(F.col("run")).alias("library"))
+            .withColumn("key", fold_punctuation("library")).groupBy(*unit, "key")
+            .agg(F.min_by("library", "row_no").alias("library"), F.min("row_no").alias("row_no")))
+
+
+def unit_cells(cells: DataFrame, libraries: DataFrame, sheet: DataFrame, idf: DataFrame) -> DataFrame:
+    """The labelled cells of each unit (experiment, species, protocol) with their library's batch.
+
+    ``cells`` are (experiment, cell_id, library). A cell belongs to every unit that has its library, whatever the
+    punctuation. The batch is the value on the library's first row in the leftmost column that the study's description
+    calls its batch effect; null where it is blank or there is no such column.
     """
-    units = runs.select(*ES, "protocol", F.col("run").alias("library")).distinct()
     effect = (idf.filter(F.col("key") == "batcheffect")
-              .select("experiment", F.lower(F.try_element_at("values", F.lit(1))).alias("name")))
-    batches = (attributes.join(effect, ["experiment", "name"])
-               .groupBy("experiment", "library").agg(F.min_by("value", "col_no").alias("batch")))
-    return (cells.join(units, [*ES, "library"]).join(batches, ["experiment", "library"], "left")
-            .select(*ES, "protocol", "cell", "library", "batch"))
+              .select("experiment", F.try_element_at("values", F.lit(1)).alias("named"))
+              .select("experiment", header_name("named").alias("name")))
+    column = sheet.join(effect, ["experiment", "name"]).groupBy("experiment").agg(F.min("col_no").alias("col_no"))
+    batches = (sheet.join(column, ["experiment", "col_no"])
+               .select("experiment", "row_no", F.when(F.trim("value") != "", F.col("value")).alias("batch")))
+    return (cells.select("experiment", "cell_id", fold_punctuation("library").alias("key"))
+            .join(libraries, ["experiment", "key"]).join(batches, ["experiment", "row_no"], "left")
+            .select(*ES, "protocol", "cell_id", "library", "batch"))
 
 
 def latest_labels(labels: DataFrame) -> DataFrame:

@@ -78,14 +78,15 @@ def classify_changes(units: DataFrame, diffs: DataFrame, outputs: DataFrame) ->
     """The earliest stage each (experiment, species) must rerun from.
 
     ``units`` are the latest units; ``outputs`` is the per-species table of
-    present stage outputs.  One changed protocol changes the whole species.
+    present stage outputs.  One changed protocol changes the whole species, and so does one that the latest revision
+    has no more.
     """
-    per_unit = (units.select(*UNIT).distinct()
-                .join(diffs, UNIT, "left"))
+    per_unit = units.select(*UNIT).distinct().withColumn("latest", F.lit(True)).join(diffs, UNIT, "full")
     es = (per_unit.groupBy("experiment", "species")
           .agg(F.bool_or((F.col("view") == "quantification") & F.col("changed")).alias("quant_changed"),
                F.bool_or((F.col("view") == "tertiary") & F.col("changed")).alias("tert_changed"),
-               F.collect_set("protocol").alias("protocols")))
+               F.collect_set(F.when(F.col("latest"), F.col("protocol"))).alias("protocols"), F.bool_or("latest").alias("latest"))
+          .filter("latest"))
     j = es.join(outputs, ["experiment", "species"], "left")
 
     def flag(c):

@@ -41,7 +41,7 @@ OPTIONAL_PARTS = ["tpm"]
 
 
 def stage_parts(parsed: DataFrame) -> DataFrame:
-    """(experiment, species, part, path) of stored stage results in the listing."""
+    """(experiment, species, part, path, modified) of stage results in the listing."""
     f = F.col("file")
     part = (F.when((F.col("stage") == "quantification") & f.endswith(".quant.done"), F.lit("quantification"))
             .when((F.col("stage") == "aggregation") & f.startswith("matrices/") & f.contains("tpm"), F.lit("tpm"))
@@ -49,26 +49,39 @@ def stage_parts(parsed: DataFrame) -> DataFrame:
             .when((F.col("stage") == "aggregation") & f.startswith("matched_metadata"), F.lit("matched_metadata"))
             .when((F.col("stage") == "scanpy") & f.startswith("clusters"), F.lit("clusters")))
     return (parsed.filter(F.col("area") == "results").withColumn("part", part)
-            .filter(F.col("part").isNotNull()).select("experiment", "species", "part", "path"))
+            .filter(F.col("part").isNotNull()).select("experiment", "species", "part", "path", "modified"))
 
 
 def assemble_results(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """Fresh parts replace stored ones; one row per (experiment, species) with every part's paths
-    and whether all required parts (all but TPM) are there."""
-    kept = stored.join(fresh.select("experiment", "species", "part").distinct(),
-                       ["experiment", "species", "part"], "left_anti")
-    parts = kept.unionByName(fresh)
-    per_es = parts.groupBy("experiment", "species").agg(
+    """One row per (experiment, species) with every part's paths and whether all required parts (all but TPM) are there.
+
+    A fresh file replaces the stored one at its path; ``fresh_parts`` are the parts that have fresh files.
+    """
+    kept = stored.join(fresh.select("path"), "path", "left_anti").withColumn("is_fresh", F.lit(False))
+    per_es = kept.unionByName(fresh.withColumn("is_fresh", F.lit(True))).groupBy("experiment", "species").agg(
         *[F.array_sort(F.collect_list(F.when(F.col("part") == p, F.col("path")))).alias(p)
-          for p in REQUIRED_PARTS + OPTIONAL_PARTS])
+          for p in REQUIRED_PARTS + OPTIONAL_PARTS],
+        F.array_sort(F.collect_set(F.when(F.col("is_fresh"), F.col("part")))).alias("fresh_parts"))
     complete = F.lit(True)
     for p in REQUIRED_PARTS:
         complete = complete & (F.size(p) > 0)
     return per_es.withColumn("complete", complete)
 
 
+def bundled_at(parsed: DataFrame) -> DataFrame:
+    """(experiment, species, bundled): when the last bundle of each study's species was finished."""
+    manifests = parsed.filter((F.col("area") == "bundles") & (F.col("file") == "bundle/MANIFEST"))
+    return manifests.groupBy("experiment", "species").agg(F.max("modified").alias("bundled"))
+
+
+def split_parts(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fresh, stored) stage results of a listing: those newer than the last bundle are fresh."""
+    parts = stage_parts(parsed).join(bundled_at(parsed), ["experiment", "species"], "left")
+    is_fresh = F.coalesce(F.col("modified") > F.col("bundled"), F.lit(False))
+    columns = ["experiment", "species", "part", "path"]
+    return parts.filter(is_fresh).select(*columns), parts.filter(~is_fresh).select(*columns)
+
+
 def assemble_stored_results(spark: SparkSession, root: str) -> DataFrame:
-    """Stage results gathered from the store listing, with no fresh outputs of this run."""
-    parsed = L.parse_listing(Corpus(spark, root).table("file_listing"))
-    stored = stage_parts(parsed)
-    return assemble_results(stored.limit(0), stored)
+    """Stage results gathered from the store listing, fresh and stored ones together."""
+    return assemble_results(*split_parts(L.parse_listing(Corpus(spark, root).table("file_listing"))))

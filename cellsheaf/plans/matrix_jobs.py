@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.text import run_name
-from cellsheaf.operators import cells as C, matrix as M, reduction, reference as REF
+from cellsheaf.operators import cells as C, matrix as M, reduction, reference as REF, runs as R, units as U
 from cellsheaf.plans.corpus import Corpus
 from cellsheaf.session import new_folder, publish
 
@@ -151,10 +151,10 @@ def _cell_metadata_inputs(c: Corpus):
 
 
 def unit_cells(spark: SparkSession, root: str) -> DataFrame:
-    """The matrix cells of every unit, with the batch of their library."""
+    """The labelled cells of every unit, with the batch of their library."""
     c = Corpus(spark, root)
-    cells, attrs = _cell_metadata_inputs(c)
-    return C.unit_cells(cells, c.runs, attrs, c.idf)
+    libraries = C.unit_libraries(c.runs, U.configure_units(R.keep_good_quality(c.runs)))
+    return C.unit_cells(C.cell_to_library(c.table("cell_labels")), libraries, c.sheet, c.idf)
 
 
 def expand_cell_metadata(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Changes between sheet revisions, in stored sheets and on the stream."""
 
-from cellsheaf.operators import cells as C
+from cellsheaf.operators import changes as CH
 from cellsheaf.plans import stream_jobs, sweep_jobs
 from cellsheaf.streaming import sheet_updates as SU
 
@@ -46,10 +46,15 @@ def test_stream_reads_a_folder_of_parts_and_records_each_revision(spark, tmp_pat
     assert SU.current(spark, work, "violations").where("experiment = 'E-1'").count() > 0
 
 
-def test_cells_of_a_unit_carry_their_batch(spark):
-    cells = spark.createDataFrame([("E-1", "s", "c1", "r1"), ("E-1", "s", "c2", "r2"), ("E-1", "t", "c3", "r1")],
-                                  "experiment string, species string, cell string, library string")
-    runs = spark.createDataFrame([("E-1", "s", "p", "r1"), ("E-1", "s", "p", "r1")], "experiment string, species string, protocol string, run string")
-    attributes = spark.createDataFrame([("E-1", "r1", "donor", "d7", 4)], "experiment string, library string, name string, value string, col_no int")
-    idf = spark.createDataFrame([("E-1", "batcheffect", ["Donor"])], "experiment string, key string, `values` array<string>")
-    assert rows_of(C.unit_cells(cells, runs, attributes, idf), "species", "protocol", "cell", "batch") == [("s", "p", "c1", "d7")]
+def test_a_removed_protocol_changes_its_species(spark):
+    """Made-up units: E-1 has lost a protocol, E-2 a species, E-3 nothing."""
+    unit = "experiment string, species string, protocol string"
+    units = spark.createDataFrame([("E-1", "s", "p"), ("E-2", "s", "p"), ("E-3", "s", "p"), ("E-4", "s", None)], unit)
+    diffs = spark.createDataFrame([(e, "s", "p", v, False) for e in ("E-1", "E-2", "E-3") for v in ("quantification", "tertiary")]
+                                  + [("E-1", "s", "q", "quantification", True), ("E-2", "t", "p", "quantification", True)],
+                                  f"{unit}, view string, changed boolean")
+    outputs = spark.createDataFrame([(e, "s", ["p"], True, True, True, True) for e in ("E-1", "E-2", "E-3", "E-4")],
+                                    "experiment string, species string, quantified_protocols array<string>, aggregated boolean, "
+                                    "matched boolean, tertiary boolean, bundled boolean")
+    got = rows_of(CH.classify_changes(units, diffs, outputs), "experiment", "species", "change_class")
+    assert got == [("E-1", "s", "changed_for_quantification"), ("E-2", "s", "unchanged"), ("E-3", "s", "unchanged"), ("E-4", "s", "unchanged")]
