@@ -37,11 +37,15 @@ def pair_all(flag) -> F.Column:
     return F.bool_and(flag).over(Window.partitionBy(*PAIR))
 
 
+def passes_quality(q: int = 10, p: float = 50.0) -> F.Column:
+    """Whether at least ``p`` percent of a record's bases have quality ``q`` or more."""
+    return count_quality_at_least(F.col("qual"), q) * 100 >= F.lit(p) * F.length("qual")
+
+
 def filter_read_quality(reads: DataFrame, q: int = 10, p: float = 50.0) -> DataFrame:
     """Records with at least ``p`` percent of bases at quality >= ``q``; a pair is kept only if every mate passes."""
     r = unique_records(reads)
-    passes = count_quality_at_least(F.col("qual"), q) * 100 >= F.lit(p) * F.length("qual")
-    return r.withColumn("ok", passes).withColumn("pair_ok", pair_all(F.col("ok"))).filter("pair_ok").drop("ok", "pair_ok")
+    return r.withColumn("ok", passes_quality(q, p)).withColumn("pair_ok", pair_all(F.col("ok"))).filter("pair_ok").drop("ok", "pair_ok")
 
 
 def trim_read_quality(reads: DataFrame, t: int = 10, min_len: int = 33) -> DataFrame:
@@ -71,25 +75,45 @@ def trim_poly_at(cdna: DataFrame, min_run: int = 8, min_len: int = 33) -> DataFr
 BASES = ["A", "C", "G", "T", "N"]
 
 
+def commonest_base() -> F.Column:
+    """A record's commonest base, as a struct of its count ``n`` and the ``base``."""
+    return F.greatest(*[F.struct((F.length("seq") - F.length(F.regexp_replace("seq", b, ""))).alias("n"), F.lit(b).alias("base"))
+                        for b in BASES])
+
+
+def is_artifact(tolerance: int = 3) -> F.Column:
+    return (F.length("seq") > 0) & (commonest_base()["n"] >= F.length("seq") - tolerance)
+
+
 def artifact_reads(cdna: DataFrame, tolerance: int = 3) -> DataFrame:
     """Records made of one base apart from at most ``tolerance`` others, with that base."""
-    counts = [F.struct((F.length("seq") - F.length(F.regexp_replace("seq", b, ""))).alias("n"),
-                       F.lit(b).alias("base")) for b in BASES]
-    top = F.greatest(*counts)
-    return (cdna.withColumn("top", top)
-            .filter((F.length("seq") > 0) & (F.col("top.n") >= F.length("seq") - tolerance))
-            .select("read_key", "run", "record_no", F.col("top.base").alias("base")))
+    return cdna.filter(is_artifact(tolerance)).select("read_key", "run", "record_no", commonest_base()["base"].alias("base"))
+
+
+def uncalled_fraction() -> F.Column:
+    n = F.length("seq") - F.length(F.regexp_replace("seq", "N", ""))
+    return F.try_divide(n.cast("double"), F.length("seq").cast("double"))
 
 
 def uncalled_reads(reads: DataFrame, max_fraction: float = 0.05) -> DataFrame:
     """Records whose fraction of ``N`` bases exceeds ``max_fraction``."""
-    n = F.length("seq") - F.length(F.regexp_replace("seq", "N", ""))
-    frac = F.try_divide(n.cast("double"), F.length("seq").cast("double"))
-    return (unique_records(reads).withColumn("n_fraction", frac)
+    return (unique_records(reads).withColumn("n_fraction", uncalled_fraction())
             .filter(F.col("n_fraction") > max_fraction)
             .select("read_key", "run", "record_no", "n_fraction"))
 
 
+def judged_pairs(reads: DataFrame, droplet_runs: DataFrame, max_fraction: float = 0.05) -> DataFrame:
+    """(run, record_no, clean) of every read or pair, from one pass over the records.
+
+    A pair is clean if all of its mates pass the quality filter, none has too many uncalled bases, and no cDNA mate is
+    made of one base. Barcodes of droplet runs may be.
+    """
+    droplet = droplet_runs.select("run").distinct().withColumn("droplet", F.lit(True))
+    carries_cdna = F.col("droplet").isNull() | (F.col("mate") == 2)
+    fine = (passes_quality() & ~F.coalesce(uncalled_fraction() > max_fraction, F.lit(False)) & ~(carries_cdna & is_artifact()))
+    return reads.join(droplet, "run", "left").groupBy(*PAIR).agg(F.bool_and(fine).alias("clean"))
+
+
 def cdna_records(reads: DataFrame, droplet_runs: DataFrame) -> DataFrame:
     """The records that carry cDNA: every plate record and mate 2 of droplet runs.
 

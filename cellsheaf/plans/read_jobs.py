@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.operators import quant as Q, reads as RD, reference as REF, runs as R, units
+from cellsheaf.operators.kmers import shared_kmers
 from cellsheaf.plans.corpus import Corpus
-from cellsheaf.session import new_folder, publish
+from cellsheaf.session import cut_lineage, new_folder, publish
 
 
 def _reads(c: Corpus) -> DataFrame:
@@ -62,10 +63,10 @@ def filter_uncalled_reads(spark: SparkSession, root: str, max_fraction: float =
 
 
 def _contaminant_hits(c: Corpus) -> DataFrame:
-    recs = c.table("cdna_records").filter(F.col("file_name") == REF.CONTAMINANT_FILE)
-    kmers = Q.explode_kmers(recs, []).distinct()
-    read_kmers = Q.explode_kmers(_cdna(c), ["read_key", "run", "record_no"])
-    return read_kmers.join(kmers, "kmer", "left_semi").select("read_key", "run", "record_no").distinct()
+    contaminants = (c.table("cdna_records").filter(F.col("file_name") == REF.CONTAMINANT_FILE)
+                    .select(F.col("file_name").alias("reference"), "record_id", "seq"))
+    reads = _cdna(c).withColumn("reference", F.lit(REF.CONTAMINANT_FILE))
+    return shared_kmers(reads, contaminants, ["read_key", "run", "record_no"]).drop("transcripts")
 
 
 def filter_contaminant_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -97,27 +98,28 @@ def extract_barcodes(spark: SparkSession, root: str) -> DataFrame:
 def _classes(c: Corpus, cdna: DataFrame | None = None) -> DataFrame:
     cdna = cdna if cdna is not None else _cdna(c)
     with_ref = cdna.join(_run_species(c).select("run", F.col("species").alias("reference")), "run")
-    index = Q.kmer_index(_transcriptome(c))
-    return Q.read_classes(with_ref.select("run", "record_no", "reference", "seq"), index)
+    return Q.read_classes(with_ref, _transcriptome(c))
 
 
 def count_umis(spark: SparkSession, root: str, cell_count: int | None = None) -> DataFrame:
     return droplet_counts(Corpus(spark, root), cell_count)
 
 
-def droplet_counts(c: Corpus, cell_count: int | None = None) -> DataFrame:
-    """Distinct UMIs per droplet run, cell barcode and gene, over the reads of ``c``."""
+def droplet_counts(c: Corpus, cell_count: int | None = None, classes: DataFrame | None = None) -> DataFrame:
+    """Distinct UMIs per droplet run, cell barcode and gene, over the reads of ``c``; ``classes`` if they are known."""
     barcoded = _barcoded(c)
-    cdna = barcoded.select("run", "record_no", F.col("cdna").alias("seq"))
-    classes = _classes(c, cdna)
+    if classes is None:
+        classes = _classes(c, barcoded.select("run", "record_no", F.col("cdna").alias("seq")))
     assigned = Q.single_gene_reads(classes, _t2g_from_headers(c))
     return Q.count_umis(barcoded, assigned, cell_count)
 
 
 def quantify_droplet_reads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct UMIs per droplet cell barcode and gene; reads in and assigned per run go to the table ``run_statistics``."""
-    publish(quantification_stats(spark, root), "run_statistics", out)
-    return count_umis(spark, root)
+    c = Corpus(spark, root)
+    classes = cut_lineage(_classes(c))
+    publish(run_statistics(c, classes), "run_statistics", out)
+    return droplet_counts(c, classes=classes)
 
 
 def assign_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -138,27 +140,28 @@ def reconcile_reads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _kept_pairs(c: Corpus) -> DataFrame:
-    reads = _reads(c)
-    good_quality = RD.filter_read_quality(reads).select("run", "record_no").distinct()
-    bad = (RD.uncalled_reads(reads).select("run", "record_no")
-           .unionByName(RD.artifact_reads(_cdna(c)).select("run", "record_no"))
-           .unionByName(_contaminant_hits(c).select("run", "record_no")).distinct())
-    return good_quality.join(bad, ["run", "record_no"], "left_anti")
+    """(run, record_no) of the reads that cleaning keeps."""
+    clean = RD.judged_pairs(_reads(c), _droplet_runs(c)).filter("clean").drop("clean")
+    return clean.join(_contaminant_hits(c), ["run", "record_no"], "left_anti")
+
+
+def run_statistics(c: Corpus, classes: DataFrame) -> DataFrame:
+    """Reads in, kept after cleaning and assigned per run, given the reads' classes."""
+    pair = ["run", "record_no"]
+    judged = RD.judged_pairs(_reads(c), _droplet_runs(c))
+    contaminated = _contaminant_hits(c).select(*pair).distinct().withColumn("contaminated", F.lit(True))
+    assigned = classes.filter(F.size("transcripts") > 0).select(*pair, F.lit(True).alias("assigned"))
+    kept = F.col("clean") & F.col("contaminated").isNull()
+    return (judged.join(contaminated, pair, "left").join(assigned, pair, "left").groupBy("run")
+            .agg(F.count("record_no").alias("reads_in"), F.count_if(kept).alias("kept"),
+                 F.count_if(kept & F.col("assigned").isNotNull()).alias("assigned"))
+            .withColumn("assigned_rate", F.try_divide(F.col("assigned").cast("double"), F.col("reads_in").cast("double"))))
 
 
 def quantification_stats(spark: SparkSession, root: str) -> DataFrame:
     """Reads in, kept after cleaning and assigned per run."""
     c = Corpus(spark, root)
-    reads_in = _reads(c).groupBy("run").agg(F.count_distinct("record_no").alias("reads_in"))
-    kept = _kept_pairs(c)
-    classes = _classes(c).filter(F.size("transcripts") > 0).select("run", "record_no")
-    assigned = kept.join(classes, ["run", "record_no"], "left_semi")
-    k = kept.groupBy("run").agg(F.count("*").alias("kept"))
-    a = assigned.groupBy("run").agg(F.count("*").alias("assigned"))
-    out = reads_in.join(k, "run", "left").join(a, "run", "left").fillna(0, ["kept", "assigned"])
-    return out.select("run", "reads_in", "kept", "assigned",
-                      F.try_divide(F.col("assigned").cast("double"), F.col("reads_in").cast("double"))
-                      .alias("assigned_rate"))
+    return run_statistics(c, _classes(c))
 
 
 def approx_barcodes_per_run(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,13 +64,40 @@ def test_classes_intersect_kmer_sets(spark):
     t1 = shared + "TTTTGGGGCCCCAAAATGCA"
     t2 = shared + "GACGACGACGACGACGACGA"
     recs = spark.createDataFrame([("hs", "t1", t1), ("hs", "t2", t2)], "reference string, record_id string, seq string")
-    index = Q.kmer_index(recs)
     reads = spark.createDataFrame([("R", 1, "hs", shared), ("R", 2, "hs", t1[5:45]), ("R", 3, "hs", "A" * 40)],
                                   "run string, record_no int, reference string, seq string")
-    got = {r["record_no"]: r["transcripts"] for r in Q.read_classes(reads, index).collect()}
+    got = {r["record_no"]: r["transcripts"] for r in Q.read_classes(reads, recs).collect()}
     assert got == {1: ["t1", "t2"], 2: ["t1"]}
 
 
+def test_pieces_and_lookup_match_single_kmers(spark):
+    """Made-up reads of both strands, with N, lower case and mates, against sets of plain 31-mers."""
+    rng = random.Random(3)
+    bases = lambda n: "".join(rng.choice("ACGT") for _ in range(n))
+    head = bases(60)
+    seqs = {f"t{i}": head[:60 - i] + bases(120) for i in range(12)} | {"tA": "A" * 80, "tN": bases(40) + "N" + bases(40), "short": "ACGT"}
+    reads = []
+    for i in range(400):
+        s = seqs[rng.choice(list(seqs))]
+        at = rng.randrange(max(len(s) - 50, 1))
+        s = s[at:at + rng.choice((20, 31, 50, 90))]
+        s = rc(s.replace("N", "A")) if i % 3 == 0 else s.lower() if i % 7 == 0 else s
+        reads.append(("R", i // 2 if i < 200 else i, "hs" if i % 11 else "mm", s if i % 13 else s[:15] + "N" + s[16:]))
+    records = spark.createDataFrame([("hs", k, v) for k, v in seqs.items()] + [("mm", "t0", seqs["t0"])], "reference string, record_id string, seq string")
+    got = {r["record_no"]: r["transcripts"] for r in Q.read_classes(
+        spark.createDataFrame(reads, "run string, record_no int, reference string, seq string").repartition(3), records).collect()}
+    index, want = {}, {}
+    for ref, names in (("hs", seqs), ("mm", ["t0"])):
+        for name in names:
+            for w in brute_kmers(seqs[name]):
+                index.setdefault((ref, w), set()).add(name)
+    for _, no, ref, s in reads:
+        for w in brute_kmers(s):
+            if (ref, w) in index:
+                want[no] = want.get(no, index[(ref, w)]) & index[(ref, w)]
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()} and [] in got.values()
+
+
 def test_em_shares_ambiguous_reads():
     import pandas as pd
     from cellsheaf.operators.quant import _em
