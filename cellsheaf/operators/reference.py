@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPIKE_FILE = "ercc.fa"
@@ -105,44 +105,76 @@ def add_spikes(sequences: DataFrame) -> DataFrame:
     return species_rows.unionByName(spiked)
 
 
+EXON = "struct<offset:bigint,start:bigint,end:bigint>"
+
+
 def exon_structure(features: DataFrame) -> DataFrame:
-    """Exons per transcript with gene, chromosome and strand."""
+    """Exons with the transcript, gene, chromosome and strand, and where they begin in the transcript.
+
+    ``offset`` counts the transcript's bases before the exon, in the direction in which it is read.
+    """
     ex = features.filter(F.col("feature") == "exon")
     version = F.try_element_at("attrs", F.lit("transcript_version"))
-    return ex.select("seqname", "strand", "gene_id", "start", "end",
-                     F.when(version.isNotNull(), F.concat_ws(".", "transcript_id", version))
-                     .otherwise(F.col("transcript_id")).alias("transcript_id"))
+    along = F.when(F.col("strand") == "-", -F.col("end")).otherwise(F.col("start"))
+    before = Window.partitionBy("transcript_id").orderBy(along).rowsBetween(Window.unboundedPreceding, -1)
+    return (ex.select("seqname", "strand", "gene_id", "start", "end",
+                      F.when(version.isNotNull(), F.concat_ws(".", "transcript_id", version))
+                      .otherwise(F.col("transcript_id")).alias("transcript_id"))
+            .withColumn("offset", F.coalesce(F.sum(F.col("end") - F.col("start") + 1).over(before), F.lit(0))))
 
 
-def spliced_intronic_reference(features: DataFrame, flank: int = 90) -> DataFrame:
-    """Spliced transcripts and flanked, merged introns per gene, with a spliced / unspliced map.
+def genome_position(exons: Column, strand: Column, position: Column) -> Column:
+    """The genome's position of a transcript's base, counted from 0; null past its end."""
+    holds = lambda e: (position >= e["offset"]) & (position <= e["offset"] + e["end"] - e["start"])
+    exon = F.get(F.filter(exons, holds), 0)
+    into = position - exon["offset"]
+    return F.when(strand == "-", exon["end"] - into).otherwise(exon["start"] + into)
 
-    Introns are the gaps between consecutive exons of a transcript (``lead``
-    over exons); each is widened by ``flank`` bases, and overlapping flanked
-    introns of a gene are merged with a running maximum of the end.  Output
-    rows: ``(gene_id, feature_id, kind, seqname, strand, start, end)`` with kind
-    ``spliced`` for transcripts and ``unspliced`` for merged intron blocks.
-    """
-    ex = exon_structure(features)
+
+def transcript_position(exons: Column, strand: Column, position: Column) -> Column:
+    """The base of a transcript, counted from 0, at a position of the genome; null outside its exons."""
+    exon = F.get(F.filter(exons, lambda e: (position >= e["start"]) & (position <= e["end"])), 0)
+    return exon["offset"] + F.when(strand == "-", exon["end"] - position).otherwise(position - exon["start"])
+
+
+def merged_introns(exons: DataFrame, flank: int) -> DataFrame:
+    """(gene_id, block, seqname, strand, start, end): introns of each gene with ``flank`` bases on either side, those that
+    overlap as one."""
     w = Window.partitionBy("transcript_id").orderBy("start")
-    introns = (ex.withColumn("next_start", F.lead("start").over(w))
+    introns = (exons.withColumn("next_start", F.lead("start").over(w))
                .filter(F.col("next_start").isNotNull() & (F.col("next_start") > F.col("end") + 1))
                .select("seqname", "strand", "gene_id",
                        F.greatest(F.col("end") + 1 - flank, F.lit(1)).alias("start"),
                        (F.col("next_start") - 1 + flank).alias("end")))
     g = Window.partitionBy("gene_id").orderBy("start", "end")
-    running = Window.partitionBy("gene_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    running = g.rowsBetween(Window.unboundedPreceding, -1)
     blocks = (introns.withColumn("prev_end", F.max("end").over(running))
               .withColumn("new_block", F.coalesce(F.col("start") > F.col("prev_end"), F.lit(True)).cast("int"))
               .withColumn("block", F.sum("new_block").over(g.rowsBetween(Window.unboundedPreceding, 0))))
-    merged = (blocks.groupBy("gene_id", "block")
-              .agg(F.first("seqname").alias("seqname"), F.first("strand").alias("strand"),
-                   F.min("start").alias("start"), F.max("end").alias("end"))
-              .select("gene_id", F.concat("gene_id", F.lit("-I"), F.col("block").cast("string")).alias("feature_id"),
-                      F.lit("unspliced").alias("kind"), "seqname", "strand", "start", "end"))
-    spliced = (ex.groupBy("transcript_id")
-               .agg(F.first("gene_id").alias("gene_id"), F.first("seqname").alias("seqname"),
-                    F.first("strand").alias("strand"), F.min("start").alias("start"), F.max("end").alias("end"))
-               .select("gene_id", F.col("transcript_id").alias("feature_id"), F.lit("spliced").alias("kind"),
-                       "seqname", "strand", "start", "end"))
-    return spliced.unionByName(merged)
+    return (blocks.groupBy("gene_id", "block")
+            .agg(F.first("seqname").alias("seqname"), F.first("strand").alias("strand"),
+                 F.min("start").alias("start"), F.max("end").alias("end")))
+
+
+def spliced_intronic_reference(features: DataFrame, cdna: DataFrame, flank: int = 90) -> DataFrame:
+    """What reads of a gene may come from: its spliced transcripts, and its introns with flanks.
+
+    ``spliced`` rows list the transcript's exons in reading order with their offsets, and have its sequence where
+    ``cdna`` holds one of that length. ``unspliced`` rows are one stretch of the genome each; their sequence is null, as
+    it needs the genome. ``start`` and ``end`` are the outermost positions, ``length`` counts the bases of the exons.
+    """
+    exons = exon_structure(features)
+    spliced = (exons.groupBy("transcript_id")
+               .agg(F.first("gene_id").alias("gene_id"), F.first("seqname").alias("seqname"), F.first("strand").alias("strand"),
+                    F.min("start").alias("start"), F.max("end").alias("end"), F.sum(F.col("end") - F.col("start") + 1).alias("length"),
+                    F.array_sort(F.collect_list(F.struct("offset", "start", "end"))).cast(f"array<{EXON}>").alias("exons")))
+    records = (cdna.select(F.regexp_extract("header", r"^(\S+)", 1).alias("transcript_id"), F.upper("seq").alias("seq"))
+               .withColumn("length", F.length("seq").cast("bigint")).groupBy("transcript_id", "length").agg(F.min("seq").alias("seq")))
+    columns = ["gene_id", "feature_id", "kind", "seqname", "strand", "start", "end", "length", "exons", "seq"]
+    whole = F.array(F.struct(F.lit(0).alias("offset"), "start", "end")).cast(f"array<{EXON}>")
+    introns = merged_introns(exons, flank).select(
+        "gene_id", F.concat("gene_id", F.lit("-I"), F.col("block").cast("string")).alias("feature_id"), F.lit("unspliced").alias("kind"),
+        "seqname", "strand", "start", "end", (F.col("end") - F.col("start") + 1).alias("length"), whole.alias("exons"),
+        F.lit(None).cast("string").alias("seq"))
+    return (spliced.join(records, ["transcript_id", "length"], "left").withColumn("kind", F.lit("spliced"))
+            .withColumnRenamed("transcript_id", "feature_id").select(*columns).unionByName(introns))

@@ -189,10 +189,21 @@ def estimate_abundance(spark: SparkSession, root: str) -> DataFrame:
 
 def transcript_abundance(c: Corpus) -> DataFrame:
     """Estimated counts and TPM per plate run and transcript, over the reads of ``c``."""
-    classes = Q.equivalence_classes(_classes(c, _plate_cdna(c)))
-    lengths = (REF.read_sequences(c.table("cdna_records")).filter(REF.species_of_file().isNotNull())
-               .groupBy(F.col("id").alias("transcript_id")).agg(F.max("length").alias("length")))
-    return Q.estimate_abundance(classes, lengths)
+    return Q.estimate_abundance(Q.equivalence_classes(_classes(c, _plate_cdna(c))), _lengths(c))
+
+
+def _lengths(c: Corpus) -> DataFrame:
+    return (REF.read_sequences(c.table("cdna_records")).filter(REF.species_of_file().isNotNull())
+            .groupBy(F.col("id").alias("transcript_id")).agg(F.max("length").alias("length")))
+
+
+def pooled_gene_abundance(c: Corpus) -> DataFrame:
+    """Estimated counts and TPM per plate library and gene, technical replicates pooled."""
+    classes = Q.pool_classes(Q.equivalence_classes(_classes(c)), units.plate_libraries(c.runs))
+    t2g = REF.transcript_to_gene(REF.read_features(c.table("gtf_rows")), REF.read_sequences(c.table("cdna_records")))
+    return (Q.estimate_abundance(classes, _lengths(c), Q.LIBRARY).join(t2g, "transcript_id", "left")
+            .groupBy(*Q.LIBRARY, F.coalesce("gene_id", "transcript_id").alias("gene_id"))
+            .agg(F.sum("est_counts").alias("est_count"), F.sum("tpm").alias("tpm")))
 
 
 def quantify_plate_reads(spark: SparkSession, root: str) -> DataFrame:
@@ -239,4 +250,6 @@ def add_spikes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spliced_intronic_reference(spark: SparkSession, root: str) -> DataFrame:
-    return REF.spliced_intronic_reference(REF.read_features(Corpus(spark, root).table("gtf_rows")))
+    """Spliced transcripts with their exons, and the introns of every gene."""
+    c = Corpus(spark, root)
+    return REF.spliced_intronic_reference(REF.read_features(c.table("gtf_rows")), c.table("cdna_records"))

@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,16 +99,36 @@ def test_pieces_and_lookup_match_single_kmers(spark):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()} and [] in got.values()
 
 
-def test_em_shares_ambiguous_reads():
-    import pandas as pd
-    from cellsheaf.operators.quant import _em
-    # t1 has 10 unique reads, t2 none; 10 reads shared: EM gives the shared reads to t1
-    pdf = pd.DataFrame({"run": ["R", "R"], "transcripts": [["t1"], ["t1", "t2"]], "n_reads": [10, 10],
-                        "eff_lengths": [[100.0], [100.0, 100.0]]})
-    out = _em(pdf).set_index("transcript_id")
-    assert out.loc["t1", "est_counts"] > 19.9 and out.loc["t2", "est_counts"] < 0.1
-    assert abs(out["tpm"].sum() - 1e6) < 1e-3
-    assert abs(out["est_counts"].sum() - 20) < 1e-9
+def test_shared_reads_follow_reads_per_length():
+    """Repeating the sharing a very large number of times gives the same."""
+    rng = np.random.default_rng(2)
+    classes = [[0], [0, 1], [1, 2, 3], [2, 3], [4, 5], [5]]
+    counts, length = rng.integers(1, 200, len(classes)).astype(float), rng.uniform(50, 2000, 6)
+    cls, tx = np.repeat(np.arange(len(classes)), [len(c) for c in classes]), np.array([t for c in classes for t in c])
+    got = Q.share_reads(counts, cls, tx, length)
+    reads = np.full(6, counts.sum() / 6)
+    for _ in range(200_000):
+        weight = reads[tx] / length[tx]
+        reads = np.bincount(tx, counts[cls] * weight / np.bincount(cls, weight)[cls])
+    assert np.abs(got - reads).max() < 1e-3 and got.sum() == pytest.approx(counts.sum())
+
+
+def test_planted_abundance_is_recovered(spark):
+    """Made-up transcripts that share a stretch where 80 fragments can start; reads are what the planted rates give."""
+    lengths = {"t1": 300, "t2": 900, "t3": 2500}
+    effective = {}
+    for t, n in lengths.items():
+        x = np.arange(1, n + 1)
+        w = np.exp(-0.5 * ((x - 200) / 200) ** 2)
+        effective[t] = n - (x * w).sum() / w.sum() + 1
+    planted = {"L1": {"t1": 5.0, "t2": 3.0, "t3": 2.0}, "L2": {"t1": 0.0, "t2": 1.0, "t3": 9.0}}
+    rows = [(lib, [t], float(rate * (effective[t] - 80))) for lib, rates in planted.items() for t, rate in rates.items() if rate]
+    rows += [(lib, list(rates), 80 * sum(rates.values())) for lib, rates in planted.items()]
+    classes = spark.createDataFrame(rows, "library string, transcripts array<string>, n_reads double")
+    table = spark.createDataFrame(list(lengths.items()), "transcript_id string, length bigint")
+    for r in Q.estimate_abundance(classes, table, ["library"]).collect():
+        rate = planted[r["library"]][r["transcript_id"]]
+        assert r["tpm"] == pytest.approx(1e5 * rate, abs=1) and r["est_counts"] == pytest.approx(rate * effective[r["transcript_id"]], abs=0.01)
 
 
 def test_read_runs_limit_matches_filtered_corpus(spark, data_dir):
