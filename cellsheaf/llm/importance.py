@@ -129,8 +129,10 @@ def largest(rows: DataFrame, column: str, tie: str, k: int, bins: int = 4096, fe
 def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 11) -> DataFrame:
     """``doc_id``, ``log_weight`` and ``draw`` of the sampled documents, ``share`` of all rows.
 
-    The noise of a document follows from its id, so a repeated run draws the same sample.
+    The noise of a document follows from its id, so a repeated run draws the same sample. Repeated rows are drawn together,
+    apart from those at the sample's edge.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    drawn = cut_lineage(log_weights(docs, fit(docs, target)).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
-    return largest(drawn, "draw", "doc_id", round(share * drawn.count()))
+    drawn = cut_lineage(log_weights(docs, fit(docs, target)).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
+                        .withColumn("row", F.monotonically_increasing_id()))
+    return largest(drawn, "draw", "row", round(share * drawn.count())).drop("row")

@@ -125,10 +125,10 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
             values, first = b.column("embedding").flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
             for lo, hi in zip([0, *cuts], [*cuts, len(keys)]):
                 part = (reps[lo:hi], copies[lo:hi], codes[lo:hi], units(values[first[lo]:first[hi]].reshape(hi - lo, -1)))
-                if keys[lo] != cell:
-                    cell, home = keys[lo], None
+                if (keys[lo], sizes[lo]) != cell:
+                    cell, home = (keys[lo], sizes[lo]), None
                 if guests[lo]:
-                    if home is not None and home[3].shape[1] == part[3].shape[1]:
+                    if home is not None:
                         yield from links(home, part, int(keys[lo] % TABLES), False)
                     continue
                 if home is None:
@@ -163,7 +163,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     width = distinct.schema["embedding"].dataType.simpleString()
     sent = distinct.select("rep", "copies", "embedding").mapInArrow(
         spread, f"cell bigint, guest boolean, rep bigint, copies bigint, cells binary, embedding {width}")
-    found = cut_lineage(sent.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(compare, "a bigint, b bigint, links bigint"))
+    found = cut_lineage(sent.repartition("cell").sortWithinPartitions("cell", F.size("embedding"), "guest").mapInArrow(compare, "a bigint, b bigint, links bigint"))
     parts = connected_components(found.select("a", "b"))
     result = (distinct.select("content", "rep", "copies")
               .join(found.groupBy("a").agg(F.sum("links").alias("links")), F.col("rep") == F.col("a"), "left").drop("a")

@@ -9,6 +9,7 @@ to take. Each task packs the documents that it reads, so no row is shuffled.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ WINDOW, END_ID = 2048, 1
 #: Tokens of waiting pieces (4 bytes each) after which a task packs what fits without a gap.
 WAITING_TOKENS = 8_000_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern sees it: without the separators from file to unit.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, "
           "offset bigint")
 
@@ -43,8 +46,18 @@ class ByteTokenizer:
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
-        """The strings of added tokens in a text stand for these tokens."""
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        """The strings of added tokens in a text stand for these tokens.
+
+        A long run of white space is one piece, apart from its last character before other text. The pattern finds it by
+        trying one end after the other, so such runs are cut out beforehand.
+        """
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += [self.encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), self.encoding._encode_single_piece(text[run.start():end])]
+            at = end
+        ids.append(self.encoding.encode_to_numpy(text[at:], allowed_special="all"))
+        return b"".join(np.asarray(x, "<u4").tobytes() for x in ids)
 
 
 @lru_cache(maxsize=2)

@@ -27,8 +27,8 @@ KINDS = (
 )
 #: Added for the secret itself: held by few owners and random enough to be live, or copied widely.
 LIVE, EXAMPLE = "live", "example"
-#: A candidate that at least so many owners hold is an example.
-EXAMPLE_OWNERS = 3
+#: A candidate that at least so many owners hold, or so many repositories, is an example.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 8
 #: A live credential has at least so many different characters.
 LIVE_CHARACTERS = 8
 
@@ -56,12 +56,8 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
-    """``doc_id``, ``base`` (the patterns' spans) and ``added`` (a verdict span for each secret) of every row.
-
-    A null text counts as empty, and a null repository or owner as one unnamed one. Rows are judged one by one, so
-    repeated rows come out repeated, with the ownership of their secrets counted once.
-    """
+def scanned(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """``row``, ``doc_id``, ``repository``, ``owner`` and ``found`` (see :func:`secrets_in`) of every row, written once."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ("start", "place", "end", "kind", "from", "to", "varied", "digest")
@@ -73,23 +69,34 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFram
                                              ["doc_id", "repository", "owner", "found"])
 
     named = lambda c: F.coalesce(c.cast("string"), F.lit(""))
-    rows = cut_lineage(
+    return cut_lineage(
         docs.select("doc_id", named(repository).alias("repository"), named(owner).alias("owner"), "text")
         .mapInArrow(scan, f"doc_id bigint, repository string, owner string, found {FOUND}")
         .withColumn("row", F.monotonically_increasing_id()))
-    each = rows.select("row", "repository", "owner", F.explode("found").alias("s")).withColumn("digest", F.col("s.digest"))
-    held = (each.groupBy("digest", "owner", "repository").agg(F.lit(1).alias("one"))
+
+
+def find_secrets(docs: DataFrame, repository: Column, owner: Column, corpus: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``base`` (the patterns' spans) and ``added`` (a verdict span for each secret) of every row.
+
+    Who holds a secret is counted over ``corpus``, by default ``docs`` themselves. A null text counts as empty, and a null
+    repository or owner as one unnamed one. Rows are judged one by one, so repeated rows come out repeated, with the
+    ownership of their secrets counted once.
+    """
+    rows = scanned(docs, repository, owner)
+    each = rows.select("row", F.explode("found").alias("s")).withColumn("digest", F.col("s.digest"))
+    everywhere = rows if corpus is None else scanned(corpus, repository, owner)
+    held = (everywhere.select("repository", "owner", F.explode("found.digest").alias("digest")).distinct()
             .groupBy("digest", "owner").agg(F.count("*").alias("repositories"))
             .groupBy("digest").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    verdict = (F.when(F.col("owners") >= EXAMPLE_OWNERS, EXAMPLE).when(F.col("s.varied"), LIVE))
-    added = (each.join(held, "digest").withColumn("kind", verdict).where("kind is not null")
+    copied = (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)
+    verdict = F.when(copied, EXAMPLE).when(F.col("s.varied"), LIVE)
+    added = (each.join(held, "digest", "left").withColumn("kind", verdict).where("kind is not null")
              .groupBy("row").agg(F.collect_set(F.struct(
                  F.col("s.from").alias("start"), F.lit(len(KINDS)).alias("place"), F.col("s.to").alias("end"), "kind")).alias("added")))
     return rows.join(added, "row", "left").select(
-        "doc_id", F.col("found").cast(FOUND).alias("found"),
-        F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["place"].alias("place"), s["end"].alias("end"),
-                                                s["kind"].alias("kind"))).alias("base"),
-        F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")).drop("found")
+        "doc_id", F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["place"].alias("place"), s["end"].alias("end"),
+                                                          s["kind"].alias("kind"))).alias("base"),
+        F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added"))
 
 
 def secret_spans(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
@@ -101,15 +108,15 @@ def secret_spans(docs: DataFrame, repository: Column, owner: Column) -> DataFram
         F.size(F.filter("added", lambda s: s["kind"] == LIVE)).cast("bigint").alias("n_live"))
 
 
-def mask_live_secrets(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+def mask_live_secrets(docs: DataFrame, repository: Column, owner: Column, corpus: DataFrame | None = None) -> DataFrame:
     """The documents with every live credential's characters replaced by ``[SECRET]``; examples stay.
 
     Live credentials that overlap are replaced as one. Rows that share a doc_id get the spans of all of them that lie
-    within their text; rows without a doc_id go by their text.
+    within their text; rows without a doc_id go by their text. ``corpus`` is where owners are counted: pass the whole one
+    if copies of examples have been taken out of ``docs``.
     """
-    text = F.col("text")
-    key = F.coalesce("doc_id", F.xxhash64(text))
-    live = (find_secrets(docs.withColumn("doc_id", key), repository, owner)
+    key, text = F.coalesce("doc_id", F.xxhash64("text")), F.col("doc.text")
+    live = (find_secrets(docs.withColumn("doc_id", key), repository, owner, corpus)
             .select(F.col("doc_id").alias("_row"), F.explode(F.filter("added", lambda s: s["kind"] == LIVE)).alias("s"))
             .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("s.start", "s.end"))).alias("_live")))
     until = lambda done, end: F.substr(text, done["upto"] + 1, end - done["upto"])
@@ -122,5 +129,6 @@ def mask_live_secrets(docs: DataFrame, repository: Column, owner: Column) -> Dat
 
     masked = F.aggregate("_live", F.struct(F.lit("").alias("t"), F.lit(0).alias("upto")), mask,
                          lambda done: F.concat(done["t"], until(done, F.length(text))))
-    return docs.join(live, key == F.col("_row"), "left").select(
-        *[F.when(F.col("_live").isNull(), text).otherwise(masked).alias("text") if c == "text" else docs[c] for c in docs.columns])
+    # other columns stay apart in ``doc``, whatever their names
+    return docs.select(F.struct(*docs.columns).alias("doc"), key.alias("_row")).join(live, "_row", "left").select(
+        *[F.when(F.col("_live").isNull(), text).otherwise(masked).alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

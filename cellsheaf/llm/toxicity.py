@@ -99,6 +99,10 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> np.ndarray:
     return np.append(embeddings @ odds[:WIDTH], odds[WIDTH]).astype(np.float32)
 
 
+#: Score of all texts if there is nothing to learn from.
+UNTAUGHT = 0.01
+
+
 def score(text: str, odds: np.ndarray) -> float:
     """Probability of label 1; a text without letters has the bias alone."""
     bag = bag_of(text)
@@ -114,15 +118,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Weights fitted to the texts of at most ``TEXTS_OF_LABEL`` documents of each label, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``toxic``. Held-out documents, rows without a label and labelled ids without a text
-    are left out. Without any training text the weights are zero and every score is one half.
+    are left out. Texts of one label alone, or none, teach nothing: every text then scores ``UNTAUGHT`` and none is toxic.
     """
     usable = labels.select("doc_id", "toxic").where(~held_out())
     chosen = [usable.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TEXTS_OF_LABEL) for value in (0, 1)]
     # at most 2 * TEXTS_OF_LABEL rows, so this side is small whatever the tables hold
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").where("text is not null")
     rows = rows.select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
-    if not rows.num_rows:
-        return np.zeros((1 << BITS) + 1, np.float32)
+    if len(set(rows["toxic"].to_pylist())) < 2:
+        return np.append(np.zeros(1 << BITS), np.log(UNTAUGHT / (1 - UNTAUGHT))).astype(np.float32)
     return train(texts_of(rows["text"]), rows["toxic"].to_pylist())
 
 

@@ -134,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, date: str = "2
                         .select("page_id", F.unhex(F.sha1("p")).alias("digest"), F.octet_length("p").alias("size"))
                         .where(F.col("size") >= least))
     first = known.groupBy("digest", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    again = known.join(first, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    again = known.join(first, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -155,7 +155,9 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, date: str = "2
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([os.path.join(folder, name)])], ["path"])
 
-    return cut_lineage(pages.select("page_id", "url", "html").join(again, "page_id", "left").mapInArrow(write, "path string"))
+    return cut_lineage(
+        pages.select("page_id", "url", "html", F.unhex(F.sha1(F.coalesce("html", F.lit("")).cast("binary"))).alias("digest"))
+        .join(again, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to").mapInArrow(write, "path string"))
 
 
 READ = ("path string, start bigint, end bigint, record_type string, record_id string, refers_to string, url string, "

@@ -140,3 +140,20 @@ def test_archives_store_equal_pages_once(spark):
     assert got == {3: (4, "response", None), 4: (4, "revisit", 3), 5: (4, "revisit", 3), 8: (0, "response", None), 9: (0, "revisit", 8),
                    7: (18000, "response", None)}
     assert warc.archive_round_trip(pages.limit(0)).count() == 0
+
+
+def test_vectors_of_two_lengths_stay_apart(spark):
+    x = [float(i % 7 - 3) for i in range(64)]
+    rows = [(i, x if i % 2 else x[:63]) for i in range(8)]
+    got = lattice.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [(i, 3, i % 2) for i in range(8)]
+    near = [(i, [*x[:63 + i % 2 - 1], 0.01 * i]) for i in range(8)]
+    got = lattice.near_duplicates(spark.createDataFrame(near, "vec_id bigint, embedding array<float>")).collect()
+    assert {r["component_id"] for r in got} == {0, 1}
+
+
+def test_pages_that_share_a_number_keep_their_own_payload(spark):
+    rows = [(1, "u", "same"), (2, "u", "same"), (2, "u", "other"), (3, "u", None)]
+    got = warc.archive_round_trip(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got) == [
+        (1, 4, "response", None), (2, 4, "revisit", 1), (2, 5, "response", None), (3, 0, "response", None)]
