@@ -17,7 +17,7 @@ from cellsheaf.session import cut_lineage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that score below one half by a model fitted to the labelled ones."""
+    """Documents that score below one half by a model fitted to the labelled ones; all of them without usable labels."""
     return toxicity.drop_toxic(docs, toxicity.fit(docs, read_table(spark, root, "labels")))
 
 
@@ -35,8 +35,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with live credentials masked; ``n_chars`` follows the text."""
-    masked = secret_scan.mask_live_secrets(docs, F.concat_ws("/", *REPOSITORY), F.col(OWNER))
+    """Documents with live credentials masked; ``n_chars`` follows the text. Owners are counted over all documents, as the
+    stages before have taken out most copies of an example."""
+    masked = secret_scan.mask_live_secrets(docs, F.concat_ws("/", *REPOSITORY), F.col(OWNER), read_table(spark, root, "documents"))
     return masked.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("bigint")))
 
 
