@@ -69,3 +69,11 @@ def test_manifests_name_folders_that_exist(spark, tmp_path):
     parts = {s: {r.part for r in got if r.species == s} for s in "st"}
     assert parts["s"] - parts["t"] >= {"clusters", "layout", "cell_metadata"} and "cluster_markers" not in parts["s"]
     assert "matrices/raw/matrix.mtx.gz" in parts["t"]
+
+
+def test_every_layer_has_its_matrix_files(spark, data_dir, tmp_path):
+    body = output_jobs.write_matrix_files(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "matrices"))
+    assert body.count() == matrix_jobs.aggregate_study_matrix(spark, os.path.join(data_dir, "sf0.001")).count()
+    assert {f"{layer}/{name}" for layer in os.listdir(tmp_path / "matrices") for name in os.listdir(tmp_path / "matrices" / layer)} == {
+        f"{layer}/{name}" for layer in ("raw", "normalised", "raw_filtered", "normalised_filtered")
+        for name in ("matrix.mtx.gz", "genes.tsv.gz", "barcodes.tsv.gz")}
