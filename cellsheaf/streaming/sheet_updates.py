@@ -83,6 +83,9 @@ def run_stream(spark: SparkSession, source_dir: str, workdir: str, name_glob: st
     session = spark.newSession()
     for key, value in STATE_STORE.items():
         session.conf.set(key, value)
+    # each partition keeps a store of its own, so more of them than cores only cost time; a restart keeps the first number
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     cells = (session.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
              .select("experiment", "revision", "entry_key", F.unix_micros(F.col("modified_at").cast("timestamp")).alias("modified_us"), "row_no",
                      "col_no", "header", "value"))
