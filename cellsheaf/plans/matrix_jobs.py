@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.text import run_name
-from cellsheaf.operators import cells as C, matrix as M, reduction, reference as REF, runs as R, units as U
+from cellsheaf.operators import cells as C, coexpression, matrix as M, reduction, reference as REF, runs as R, units as U
 from cellsheaf.plans.corpus import Corpus
-from cellsheaf.session import new_folder, publish
+from cellsheaf.session import cut_lineage, new_folder, publish
 
 ES = M.ES
 
@@ -125,8 +125,7 @@ def variable_genes(spark: SparkSession, root: str) -> DataFrame:
     return M.variable_genes(M.normalise(study_matrix(Corpus(spark, root))))
 
 
-def _fit(c: Corpus):
-    raw = study_matrix(c)
+def _fit(raw: DataFrame):
     normed = M.normalise(raw)
     hvg = M.variable_genes(normed).filter("selected")
     cells, fits = M.regression_fit(normed, raw, hvg)
@@ -135,12 +134,12 @@ def _fit(c: Corpus):
 
 def regress_out(spark: SparkSession, root: str) -> DataFrame:
     """Residuals of log expression on each cell's total, for every cell and selected gene."""
-    normed, cells, fits = _fit(Corpus(spark, root))
+    normed, cells, fits = _fit(study_matrix(Corpus(spark, root)))
     return M.residuals(normed, cells, fits).select(*ES, "cell", "gene_id", "residual")
 
 
 def scale_genes(spark: SparkSession, root: str, max_value: float | None = None) -> DataFrame:
-    normed, cells, fits = _fit(Corpus(spark, root))
+    normed, cells, fits = _fit(study_matrix(Corpus(spark, root)))
     return M.scale(M.residuals(normed, cells, fits), max_value).select(*ES, "cell", "gene_id", "scaled")
 
 
@@ -202,9 +201,13 @@ def tertiary_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pca_scores(spark: SparkSession, root: str, n_components: int = 9) -> DataFrame:
-    """First principal component scores per cell of the scaled variable-gene matrix."""
-    normed, cells, fits = _fit(Corpus(spark, root))
-    return reduction.pca_scores(M.scale(M.residuals(normed, cells, fits)), n_components)
+    """First principal component scores per cell of the scaled variable-gene matrix, of every study with stored counts."""
+    return reduction.pca_scores(*_fit(cut_lineage(every_study_matrix(Corpus(spark, root)))), n_components)
+
+
+def coexpressed_genes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """For every gene of a study the genes whose expression follows it most closely across cells."""
+    return coexpression.coexpressed_genes(cut_lineage(M.normalise(every_study_matrix(Corpus(spark, root)))), k)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to check the jobs above.
