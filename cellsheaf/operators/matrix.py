@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.indexing import positional_index
+from cellsheaf.functions.text import run_name
 from cellsheaf.operators.reference import SPIKE_PREFIX
 
 ES = ["experiment", "species"]
@@ -37,6 +38,19 @@ def study_matrix(counts: DataFrame, library=None) -> DataFrame:
             .filter(F.col("value") != 0))
 
 
+def updated_matrix(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Study matrices in which newly counted libraries replace their stored rows; ``fresh`` tells which.
+
+    Both tables hold library counts.  Libraries are compared with ``#`` read as ``_``, and fresh cells are named so.
+    Only values above 0 are kept, and a library without any fresh one keeps its stored rows.
+    """
+    counted = fresh.withColumn("library", run_name("library")).filter(F.col("value") > 0)
+    replaced = counted.select(*ES, F.col("library").alias("name")).distinct()
+    rest = stored.withColumn("name", run_name("library")).join(replaced, [*ES, "name"], "left_anti")
+    return (study_matrix(rest).withColumn("fresh", F.lit(False))
+            .unionByName(study_matrix(counted).withColumn("fresh", F.lit(True))).filter(F.col("value") > 0))
+
+
 def axes(matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Gene and cell axis tables ``(experiment, species, id, idx)`` with 1-based, sorted positions."""
     genes = positional_index(matrix.select(*ES, F.col("gene_id").alias("id")).distinct(), ES, "id")
@@ -189,17 +203,16 @@ def find_markers(normalised: DataFrame, groups: DataFrame, n: int = 100, within:
 def group_stats(normalised: DataFrame, groups: DataFrame) -> DataFrame:
     """Mean and median per (study, group, gene) over all of the group's cells, zeros included.
 
-    The median is an order statistic over the group's non-zero values shifted
-    by the number of zeros, so only stored entries are sorted; a sort covers one
-    (group, gene), which is bounded by the group's cell count.
+    The median is an order statistic over the stored values, shifted by the number of zeros.  Values get their
+    positions from one sort of the whole table by ranges, so a gene that millions of cells of a group show is spread
+    over many tasks.
     """
-    sizes = groups.groupBy(*ES, "group").agg(F.count("*").alias("n_cells"))
+    key = [*ES, "group", "gene_id"]
     vals = normalised.join(groups, [*ES, "cell"])
-    w = Window.partitionBy(*ES, "group", "gene_id")
-    ranked = (vals.withColumn("pos", F.row_number().over(w.orderBy("value")))
-              .withColumn("nnz", F.count("*").over(w))
-              .join(sizes, [*ES, "group"]))
-    return _median_and_mean(ranked)
+    ranked = positional_index(vals, key, ["value", "cell"], "pos")
+    sizes = groups.groupBy(*ES, "group").agg(F.count("*").alias("n_cells"))
+    stored = ranked.groupBy(*key).agg(F.count("*").alias("nnz")).join(sizes, [*ES, "group"])
+    return _median_and_mean(ranked.join(stored, key))
 
 
 def expression_atlas(normalised: DataFrame, cells: DataFrame) -> DataFrame:

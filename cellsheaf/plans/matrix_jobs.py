@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsheaf.functions.text import run_name
-from cellsheaf.operators import cells as C, coexpression, matrix as M, reduction, reference as REF, runs as R, units as U
+from cellsheaf.operators import cells as C, coexpression, conditions, matrix as M, reduction, reference as REF, runs as R, units as U
 from cellsheaf.plans.corpus import Corpus
 from cellsheaf.session import cut_lineage, new_folder, publish
 
 ES = M.ES
 
 
+def stored_counts(c: Corpus) -> DataFrame:
+    """Stored library counts of all studies, deeply sequenced ones included."""
+    columns = [*ES, "library", "barcode", "gene_id", "value"]
+    return c.table("library_counts").select(*columns).unionByName(c.table("deep_counts").select(*columns))
+
+
 def study_matrix(c: Corpus, rename_libraries: bool = False) -> DataFrame:
     counts = c.table("library_counts")
     return M.study_matrix(counts, run_name("library") if rename_libraries else None)
@@ -20,8 +26,7 @@ def study_matrix(c: Corpus, rename_libraries: bool = False) -> DataFrame:
 
 def every_study_matrix(c: Corpus) -> DataFrame:
     """The matrices of all studies with stored counts, deeply sequenced ones included."""
-    columns = [*ES, "library", "barcode", "gene_id", "value"]
-    return M.study_matrix(c.table("library_counts").select(*columns).unionByName(c.table("deep_counts").select(*columns)))
+    return M.study_matrix(stored_counts(c))
 
 
 def aggregate_study_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -156,6 +161,14 @@ def unit_cells(spark: SparkSession, root: str) -> DataFrame:
     return C.unit_cells(C.cell_to_library(c.table("cell_labels")), libraries, c.sheet, c.idf)
 
 
+def compare_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Genes that differ between a study's conditions within one cell type, with libraries as the samples."""
+    c = Corpus(spark, root)
+    libraries, attributes = _cell_metadata_inputs(c)
+    return conditions.compare_conditions(study_matrix(c), libraries, conditions.one_type_per_cell(c.table("cell_labels")),
+                                         conditions.library_conditions(attributes))
+
+
 def expand_cell_metadata(spark: SparkSession, root: str) -> DataFrame:
     c = Corpus(spark, root)
     cells, attrs = _cell_metadata_inputs(c)
