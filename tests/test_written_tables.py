@@ -71,6 +71,16 @@ def test_manifests_name_folders_that_exist(spark, tmp_path):
     assert "matrices/raw/matrix.mtx.gz" in parts["t"]
 
 
+def test_a_bundle_without_studies_has_an_empty_manifest(spark, tmp_path):
+    raw = spark.createDataFrame([], "experiment string, species string, cell string, gene_id string, value double")
+    cells = raw.select("experiment", "species", "cell")
+    analysis = {"clusters": cells.selectExpr("*", "1.0D resolution", "0 cluster"), "markers": cells,
+                "cells": cells.selectExpr("*", "array(1.0D) pca", "0.5D umap_x", "0.5D umap_y")}
+    got = output_jobs.export_bundle(raw, analysis, {}, str(tmp_path / "bundle"))
+    assert got.columns == ["experiment", "species", "part", "folder"] and got.count() == 0
+    assert files.read_matrix_market(spark, str(tmp_path / "bundle" / "matrices" / "raw")).count() == 0
+
+
 def test_every_layer_has_its_matrix_files(spark, data_dir, tmp_path):
     body = output_jobs.write_matrix_files(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "matrices"))
     assert body.count() == matrix_jobs.aggregate_study_matrix(spark, os.path.join(data_dir, "sf0.001")).count()
