@@ -2,10 +2,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cellsheaf.operators import quant as Q, reads as RD
+from cellsheaf.operators import kmers, quant as Q, reads as RD
 
 READS = "read_key bigint, run string, mate tinyint, file_name string, record_no bigint, header string, seq string, " \
         "qual string"
@@ -99,6 +100,16 @@ def test_pieces_and_lookup_match_single_kmers(spark):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()} and [] in got.values()
 
 
+def test_only_pieces_of_very_common_minimisers_are_dealt_to_copies():
+    """Made-up reads: most pieces of a batch stay in the first copy of their bucket."""
+    rng = random.Random(5)
+    tails = ["A" * 60] * 500
+    others = ["".join(rng.choice("ACGT") for _ in range(60)) for _ in range(500)]
+    batch = pa.RecordBatch.from_pydict({"seq": tails + others, "tail": [True] * 500 + [False] * 500})
+    got = pa.Table.from_batches(kmers.pieces(iter([batch]))).to_pydict()
+    assert got["common"] == got["tail"] and len(set(got["tail"])) == 2
+
+
 def test_shared_reads_follow_reads_per_length():
     """Repeating the sharing a very large number of times gives the same."""
     rng = np.random.default_rng(2)
