@@ -172,8 +172,13 @@ def test_pca_scores_match_numpy(spark):
     n_cells, n_genes = 40, 6
     x = rng.normal(size=(n_cells, n_genes)) @ rng.normal(size=(n_genes, n_genes))
     rows = [("E", "hs", f"c{i:02d}", f"g{j}", float(x[i, j])) for i in range(n_cells) for j in range(n_genes)]
-    df = spark.createDataFrame(rows, "experiment string, species string, cell string, gene_id string, scaled double")
-    got = {r["cell"]: r["scores"] for r in pca_scores(df, 3).collect()}
+    # the logarithms of these values are x, of which the fit explains each gene's mean and nothing else
+    df = spark.createDataFrame(rows, "experiment string, species string, cell string, gene_id string, x double").selectExpr(
+        "experiment", "species", "cell", "gene_id", "expm1(x) value")
+    cells = df.selectExpr("experiment", "species", "cell", "0D t").distinct()
+    fits = spark.createDataFrame([("E", "hs", f"g{j}", float(x[:, j].mean()), 0.0, 0.0, 1.0) for j in range(n_genes)],
+                                 "experiment string, species string, gene_id string, a double, b double, mean_r double, sd_r double")
+    got = {r["cell"]: r["scores"] for r in pca_scores(df, cells, fits, 3).collect()}
     xc = x - x.mean(0)
     vals, vecs = np.linalg.eigh(np.cov(xc, rowvar=False))
     order = np.argsort(vals)[::-1][:3]
