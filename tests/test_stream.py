@@ -63,6 +63,19 @@ def test_a_revision_in_pieces_is_judged_whole_without_earlier_files(spark, tmp_p
     assert after[0][2] != before[("E-1", 1)]
 
 
+def test_files_that_wait_together_are_one_micro_batch(spark, tmp_path):
+    src = str(tmp_path / "src")
+    cells = sheet(spark, {("E-1", 1): (HEADERS, [[f"s{i}", f"ERR{i}", "Homo sapiens", "smart-seq2"] for i in range(6)])})
+    for i in range(3):
+        arrive(cells.where(f"row_no % 3 = {i}"), src, f"part-{i}.parquet")
+    # of files larger than batch_bytes each is a micro-batch
+    for batch_bytes, batches in ((SU.BATCH_BYTES, 1), (1, 3)):
+        work = str(tmp_path / f"work-{batches}")
+        SU.run_stream(spark, src, work, "part-*", batch_bytes)
+        assert snapshot(spark, work) == [("E-1", 1, 6, 4, 1)]
+        assert len([f for f in os.listdir(os.path.join(work, "verdicts")) if f.startswith("batch=")]) == batches
+
+
 def test_blocks_keep_cells_as_they_are(spark):
     cells = sheet(spark, {("E-1", 1): (["é", ""], [["a", ""], ["ü\t", "x"]])}).withColumn("modified_us", F.unix_micros("modified_at")).toPandas()
     assert study_state.unpacked(study_state.packed(cells)).values.tolist() == cells[study_state.CELL].values.tolist()
