@@ -87,6 +87,28 @@ def test_a_phrase_of_most_documents_does_not_fill_one_shard(docs_of, monkeypatch
     assert {i: n for i, n in got.items() if n} == {401: len(texts[7]) - 60}
 
 
+def test_only_runs_that_may_share_a_window_are_sorted(docs_of, monkeypatch):
+    def none_expected(text, most):
+        raise AssertionError("sorted")
+
+    monkeypatch.setattr(suffix_dedup, "sorted_suffixes", none_expected)
+    rng = np.random.default_rng(8)
+    other = lambda: "".join(rng.choice(list("abcdefghijklmnop"), 60))
+    texts = [f"{other()} a phrase of forty bytes, too short to go {other()}" for _ in range(40)]
+    got = {r["doc_id"]: r["n_removed"] for r in suffix_dedup.repeated_bytes(docs_of(*texts, texts[7])).collect()}
+    assert {i: n for i, n in got.items() if n} == {41: len(texts[7])}
+
+
+def test_texts_are_shuffled_once_to_drop_repeats(docs_of, spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept = suffix_dedup.drop_repeats(docs_of("a" * 70, "b" * 30 + "a" * 60).withColumn("lang", F.lit("en")))
+        assert sorted((r["doc_id"], len(r["text"]), r["lang"]) for r in kept.collect()) == [(1, 70, "en"), (2, 30, "en")]
+        assert "ReusedExchange" in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v]) for i, v in rows], "vec_id bigint, embedding array<float>")
 
