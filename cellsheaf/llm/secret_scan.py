@@ -116,9 +116,10 @@ def mask_live_secrets(docs: DataFrame, repository: Column, owner: Column, corpus
     if copies of examples have been taken out of ``docs``.
     """
     key, text = F.coalesce("doc_id", F.xxhash64("text")), F.col("doc.text")
-    live = (find_secrets(docs.withColumn("doc_id", key), repository, owner, corpus)
-            .select(F.col("doc_id").alias("_row"), F.explode(F.filter("added", lambda s: s["kind"] == LIVE)).alias("s"))
-            .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("s.start", "s.end"))).alias("_live")))
+    # stored, so that the join knows how few they are before it shuffles the texts
+    live = cut_lineage(find_secrets(docs.withColumn("doc_id", key), repository, owner, corpus)
+                       .select(F.col("doc_id").alias("_row"), F.explode(F.filter("added", lambda s: s["kind"] == LIVE)).alias("s"))
+                       .groupBy("_row").agg(F.array_sort(F.collect_set(F.struct("s.start", "s.end"))).alias("_live")))
     until = lambda done, end: F.substr(text, done["upto"] + 1, end - done["upto"])
 
     def mask(done: Column, s: Column) -> Column:
