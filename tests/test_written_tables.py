@@ -87,3 +87,15 @@ def test_every_layer_has_its_matrix_files(spark, data_dir, tmp_path):
     assert {f"{layer}/{name}" for layer in os.listdir(tmp_path / "matrices") for name in os.listdir(tmp_path / "matrices" / layer)} == {
         f"{layer}/{name}" for layer in ("raw", "normalised", "raw_filtered", "normalised_filtered")
         for name in ("matrix.mtx.gz", "genes.tsv.gz", "barcodes.tsv.gz")}
+
+
+def test_layers_take_their_positions_from_one_table(spark, tmp_path, monkeypatch):
+    raw = spark.range(600).selectExpr("'E' experiment", "'s' species", "concat('c', id % 12) cell", "concat('g', id div 12) gene_id",
+                                      "double(100 + id) value")
+    axes, numbered = M.axes, []
+    monkeypatch.setattr(M, "axes", lambda matrix: numbered.append(matrix) or axes(matrix))
+    output_jobs.export_matrix_layers(raw, str(tmp_path))
+    assert len(numbered) == 2  # all entries, and those of kept cells and genes
+    for name, layer in {"raw": raw, "normalised_filtered": M.normalise(raw)}.items():
+        key = lambda df: sorted((r["cell"], r["gene_id"], round(r["value"], 6)) for r in df.collect())
+        assert key(files.read_matrix_market(spark, str(tmp_path / name))) == key(layer)
