@@ -161,3 +161,24 @@ def test_read_runs_limit_matches_filtered_corpus(spark, data_dir):
         assert len(got) == len(want)
         for g, w in zip(got, want):
             assert all(x == pytest.approx(y) if isinstance(x, float) else x == y for x, y in zip(g, w))
+
+
+def test_sequences_travel_once_unless_very_many_reads_share_their_minimiser(spark):
+    """Bases drawn at random for this test; the matches are the same however the reads are dealt."""
+    rng = random.Random(5)
+    seqs = ["".join(rng.choices("ACGT", k=400)) for _ in range(6)]
+    records = spark.createDataFrame([("hs", f"T{i}", s) for i, s in enumerate(seqs)], "reference string, record_id string, seq string")
+    reads = spark.createDataFrame([("R", i, "hs", seqs[i % 6][i:i + 90]) for i in range(60)],
+                                  "run string, record_no bigint, reference string, seq string")
+    every = spark.range(1 << 16).selectExpr("int(id) part", "true common")
+    for common, copies in (every.limit(0), 1), (every, kmers.COPIES):
+        sent = kmers.index_pieces(records, common).groupBy("bucket", "seq", "record_id").count()
+        assert sent.agg(F.max("count")).first()[0] == copies
+        assert sorted(map(tuple, Q.read_classes(reads, records, common).collect())) == [("R", i, [f"T{i % 6}"]) for i in range(60)]
+
+
+def test_minimisers_of_tails_are_common(spark):
+    """Made-up reads: half of them are poly-A tails."""
+    rng = random.Random(5)
+    reads = [("A" * 60,)] * 8000 + [("".join(rng.choices("ACGT", k=60)),) for _ in range(8000)]
+    assert kmers.common_minimisers(spark.createDataFrame(reads, "seq string").coalesce(1)).count() == 1
