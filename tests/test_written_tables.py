@@ -43,6 +43,15 @@ def test_markers_of_several_groupings_equal_those_of_each(spark):
         assert key(got) == key(alone) and alone.count() > 0
 
 
+def test_cells_together_in_all_groupings_are_one_group(spark):
+    groups = spark.createDataFrame([("E", "s", c, r, g) for c, of in (("a", "xy"), ("b", "xy"), ("c", "xz")) for r, g in enumerate(of)],
+                                   "experiment string, species string, cell string, resolution int, `group` string")
+    cells, belongs = M.alike_cells(groups, ("resolution",))
+    assert sorted((r["cell"], r["group"]) for r in cells.collect()) == [("a", "a"), ("b", "a"), ("c", "c")]
+    assert sorted((r["kind"], r["resolution"], r["group"]) for r in belongs.collect()) == [
+        ("a", 0, "x"), ("a", 1, "y"), ("c", 0, "x"), ("c", 1, "z")]
+
+
 @pytest.mark.parametrize("job, tables", [
     (metadata_jobs.ingest_study_metadata, ["runs", "violations"]),
     (metadata_jobs.validate_studies, ["violations"]),
